@@ -52,9 +52,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     result reusable but recomputes from the source after an executor loss.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if checkpoint_dir(spark) is None:
+        return df.persist()
+    # Writing a reliable checkpoint runs the plan a second time unless it is
+    # cached, so cache it for the duration of the write.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
