@@ -35,7 +35,7 @@ from docpairs.plans.corpus_vectors import MIN_WORDS, read_inputs
 from docpairs.session import cut_lineage, require_checkpoint_dir
 from docpairs.sources import pair_files as PF
 from docpairs.sources.feed import current_corpus
-from docpairs.sources.tables import is_complete, load_store, materialize_stage, params_path, publish
+from docpairs.sources.tables import complete_version, is_complete, materialize_stage, params_path, publish
 
 THRESHOLDS = (0.3, 0.5, 0.7, 0.9)
 EXECUTOR_LABELS = (4, 7, 9, 12)
@@ -116,16 +116,18 @@ def vectorize_samples_stages(
             return V.tfidf(cleaned.where(F.col("sample_name") == name), groups=["sample_name"])
 
         timer_params = dict(params)
-        if not is_complete(spark, params_path(root, "weights", params)):
+        if complete_version(spark, params_path(root, "weights", params)) is None:
             start = time.time()
             materialize_stage(spark, root, "weights", params, build)
             elapsed = time.time() - start
             record = spark.createDataFrame([(name, elapsed)], "sample_name string, tfidf_time double")
             materialize_stage(spark, root, "fit_times", timer_params, lambda record=record: record)
-    weights = spark.read.parquet(*[params_path(root, "weights", {"k": k, "seed": seed, "sample": n}) for n in K.SAMPLE_NAMES])
-    fit_times = spark.read.parquet(
-        *[params_path(root, "fit_times", {"k": k, "seed": seed, "sample": n}) for n in K.SAMPLE_NAMES]
-    )
+    stored = {
+        stage: [complete_version(spark, params_path(root, stage, {"k": k, "seed": seed, "sample": n})) for n in K.SAMPLE_NAMES]
+        for stage in ("weights", "fit_times")
+    }
+    weights = spark.read.parquet(*stored["weights"])
+    fit_times = spark.read.parquet(*stored["fit_times"])
     return SampleStages(samples, cleaned, weights.select("sample_name", "doc_id", "term", "weight"), fit_times)
 
 

@@ -80,6 +80,24 @@ def params_path(root: str, name: str, params: Mapping[str, object]) -> str:
     return f"{root.rstrip('/')}/{name}/{parts}" if parts else f"{root.rstrip('/')}/{name}"
 
 
+def _versions(path: str):
+    yield path
+    n = 1
+    while True:
+        yield f"{path}.retry{n}"
+        n += 1
+
+
+def complete_version(spark: SparkSession, path: str) -> str | None:
+    """``path`` or its first complete ``.retryN`` sibling, or None when none is complete."""
+    for candidate in _versions(path):
+        if not path_exists(spark, candidate):
+            return None
+        if is_complete(spark, candidate):
+            return candidate
+    return None
+
+
 def materialize_stage(
     spark: SparkSession,
     root: str,
@@ -89,14 +107,19 @@ def materialize_stage(
 ) -> DataFrame:
     """Build a stage once under a parameter-keyed path and reload it on later calls.
 
-    A store without its completion marker counts as absent. Changed parameters
-    give a different path, so stale rows are never returned.
+    A store without its completion marker counts as absent: since nothing is
+    ever deleted, the rebuilt stage goes to the next free ``.retryN`` sibling
+    of the path. Changed parameters give a different path, so stale rows are
+    never returned.
     """
     path = params_path(root, name, params)
-    if not is_complete(spark, path):
+    found = complete_version(spark, path)
+    if found is None:
+        target = next(p for p in _versions(path) if not path_exists(spark, p))
         df = build()
-        publish(spark, path, lambda staging: df.write.parquet(staging))
-    return spark.read.parquet(path)
+        publish(spark, target, lambda staging: df.write.parquet(staging))
+        found = target
+    return spark.read.parquet(found)
 
 
 def load_store(spark: SparkSession, path: str) -> DataFrame:
