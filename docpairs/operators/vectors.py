@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docpairs.functions.text import extract_terms
 from docpairs.operators.numbering import dense_index
-from docpairs.session import scalar
+from docpairs.session import cut_lineage, scalar
 
 GROUP_BROADCAST_ROWS = 100_000
 
@@ -81,9 +81,11 @@ def tfidf(cleaned: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``groups, doc_id, term, weight`` for a cleaned document set.
 
     Documents without terms have no rows; each other document's squared
-    weights sum to 1.
+    weights sum to 1. The term counts feed both the document frequencies and
+    the weights, so they are materialised once instead of extracting the
+    terms twice.
     """
-    tf = term_counts(cleaned, groups)
+    tf = cut_lineage(term_counts(cleaned, groups))
     vocab = idf_from_df(document_frequency(tf, groups), document_counts(cleaned, groups), groups)
     return weights_from_counts(tf, vocab, groups)
 

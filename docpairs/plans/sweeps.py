@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docpairs.operators import corpus as K
+from docpairs.operators import prefix as PX
 from docpairs.operators import similarity as S
 from docpairs.operators import vectors as V
 from docpairs.operators.cleaning import clean_documents
@@ -35,7 +36,7 @@ from docpairs.plans.corpus_vectors import MIN_WORDS, read_inputs
 from docpairs.session import cut_lineage, require_checkpoint_dir
 from docpairs.sources import pair_files as PF
 from docpairs.sources.feed import current_corpus
-from docpairs.sources.tables import complete_version, is_complete, materialize_stage, params_path, publish
+from docpairs.sources.tables import complete_version, is_complete, materialize_stage, params_path, publish, publish_cells
 
 THRESHOLDS = (0.3, 0.5, 0.7, 0.9)
 EXECUTOR_LABELS = (4, 7, 9, 12)
@@ -176,20 +177,16 @@ def brute_force_sweep_store(
             if not missing:
                 continue
             start = time.time()
-            scored = _score(sample_w, missing[0], heuristic)
+            scored = cut_lineage(S.similarity_join(sample_w, missing[0], heuristic=heuristic))
             cosine_time = time.time() - start
-            for t in missing:
-                _publish_cell(spark, root, sample, t, heuristic, scored, fit.get(sample, 0.0), cosine_time)
-                if after_cell is not None:
+            _publish_cells(spark, root, sample, heuristic, missing, scored, fit.get(sample, 0.0), cosine_time)
+            if after_cell is not None:
+                for t in missing:
                     after_cell(sample, t, heuristic)
     _mark_complete(spark, root)
     return root
 
 
-def _score(weights: DataFrame, t: float, heuristic: bool) -> DataFrame:
-    return cut_lineage(S.similarity_join(weights, t, heuristic=heuristic))
-
-
 def _cell_done(spark: SparkSession, root: str, sample: str, t: float, heuristic: bool) -> bool:
     return all(
         is_complete(spark, p)
@@ -201,25 +198,53 @@ def _cell_done(spark: SparkSession, root: str, sample: str, t: float, heuristic:
     )
 
 
-def _publish_cell(spark, root, sample, t, heuristic, scored, tfidf_time, cosine_time) -> None:
+def _label(pairs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Pairs with one row per listed threshold they reach."""
+    return pairs.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds]))).where(
+        F.round(F.col("similarity"), 9) >= F.col("threshold")
+    )
+
+
+def _publish_cells(spark, root, sample, heuristic, thresholds, scored, tfidf_time, cosine_time) -> None:
+    """Pairs, pair files and run records of the given thresholds of one sample, one job each."""
     start = time.time()
-    cell = scored.where(F.round(F.col("similarity"), 9) >= F.lit(t)).select("doc_a", "doc_b", "similarity")
-    pairs_path = _cell_path(root, "pairs", sample, t, heuristic)
-    publish(spark, pairs_path, lambda staging: cell.write.parquet(staging))
-    stored = spark.read.parquet(pairs_path)
-    PF.write_pairs(stored, PF.pair_file_path(f"{root}/seq_result", sample, t, heuristic))
-    count = stored.count()
+    cells = [(t,) for t in thresholds]
+    labelled = _label(scored, thresholds)
+    publish_cells(
+        labelled.select("threshold", "doc_a", "doc_b", "similarity"),
+        ["threshold"],
+        cells,
+        lambda c: _cell_path(root, "pairs", sample, c[0], heuristic),
+        lambda df, staging: df.write.partitionBy("threshold").parquet(staging),
+    )
+    stored = load_store_partitioned(spark, f"{root}/pairs").where(
+        (F.col("sample_name") == sample) & (F.col("heuristic") == F.lit(heuristic))
+    )
+    PF.write_pair_cells(
+        stored.where(F.col("threshold").isin(*thresholds)),
+        ["threshold"],
+        cells,
+        lambda c: PF.pair_file_path(f"{root}/seq_result", sample, c[0], heuristic),
+    )
+    counts = {r["threshold"]: r["n"] for r in stored.groupBy("threshold").agg(F.count(F.lit(1)).alias("n")).collect()}
     find_time = time.time() - start
-    record = spark.createDataFrame(
+    records = spark.createDataFrame(
         [
             (
-                "sequential", sample, float(t), bool(heuristic), int(count), float(tfidf_time),
+                "sequential", sample, float(t), bool(heuristic), int(counts.get(t, 0)), float(tfidf_time),
                 float(cosine_time), float(find_time), None, float(tfidf_time + cosine_time + find_time), None, None,
             )
+            for t in thresholds
         ],
         RUN_SCHEMA,
+    ).withColumn("_t", F.col("threshold"))
+    publish_cells(
+        records,
+        ["_t"],
+        cells,
+        lambda c: _cell_path(root, "runs", sample, c[0], heuristic),
+        lambda df, staging: df.write.partitionBy("_t").parquet(staging),
     )
-    publish(spark, _cell_path(root, "runs", sample, t, heuristic), lambda staging: record.write.parquet(staging))
 
 
 def _mark_complete(spark: SparkSession, root: str) -> None:
@@ -358,62 +383,64 @@ def prefix_filter_sweep_store(
 ) -> str:
     """Run the prefix-filtered join for every partition setting; return the store root.
 
-    For each (executors, slices) setting the join runs with
-    ``executors * slices`` shuffle partitions over all three samples at once
-    (grouped by sample), scored at the lowest threshold, whose postings are a
-    superset of those of higher thresholds. Each setting's pairs are stored,
-    a pair file is written per sample, threshold, heuristic and executor label
-    (the first setting of a label writes it), and one run record per cell.
+    The prefix index of all three samples (grouped by sample) is built once at
+    the lowest threshold, whose postings are a superset of those of higher
+    thresholds. For each (executors, slices) setting the candidate generation
+    and verification then run with ``executors * slices`` shuffle partitions.
+    Each setting's pairs are stored, a pair file is written per sample,
+    threshold, heuristic and executor label (the first setting of a label
+    writes it), and one run record per cell.
     """
     stages = vectorize_samples_stages(spark, folder, k, seed)
     fit = {r["sample_name"]: r["tfidf_time"] for r in stages.fit_times.collect()}
     root = sweep_root(spark, folder, "mapreduce", k, seed)
     ts = sorted(float(t) for t in thresholds)
-    original = spark.conf.get("spark.sql.shuffle.partitions")
+    groups = ["sample_name"]
     mass = stages.weights.groupBy("sample_name", "doc_id").agg(F.sum("weight").alias("mass"))
+    index = None
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    cells = [(s_, t, h) for s_ in K.SAMPLE_NAMES for t in ts for h in (False, True)]
     try:
         for n_exec in executor_labels:
             for n_slices in slice_counts:
                 setting = f"/setting=e{n_exec}s{n_slices}"
-                done = is_complete(spark, f"{root}/settings{setting}")
-                if done:
+                if is_complete(spark, f"{root}/settings{setting}"):
                     continue
+                if index is None:
+                    index = PX.prefix_index(stages.weights, ts[0], groups)
                 spark.conf.set("spark.sql.shuffle.partitions", str(int(n_exec) * int(n_slices)))
                 start = time.time()
-                scored = cut_lineage(S.similarity_join(stages.weights, ts[0], ["sample_name"], strategy="prefix"))
-                kept = cut_lineage(S.mass_filter(scored, mass, ["sample_name"]))
+                scored = cut_lineage(PX.join_with_index(index, ts[0], groups))
+                kept = cut_lineage(S.mass_filter(scored, mass, groups))
                 exec_time = time.time() - start
+                both = _label(scored, ts).withColumn("heuristic", F.lit(False)).unionByName(
+                    _label(kept, ts).withColumn("heuristic", F.lit(True))
+                )
+                pairs_path = f"{root}/pairs{setting}"
+                publish(spark, pairs_path, lambda staging, df=both: df.write.parquet(staging))
+                stored = spark.read.parquet(pairs_path)
+                PF.write_pair_cells(
+                    stored,
+                    ["sample_name", "threshold", "heuristic"],
+                    cells,
+                    lambda c, n_exec=n_exec: PF.pair_file_path(
+                        f"{root}/mr_result", c[0], c[1], c[2], name=f"{n_exec}_workers"
+                    ),
+                )
+                counts = {
+                    (r["sample_name"], r["threshold"], r["heuristic"]): r["n"]
+                    for r in stored.groupBy("sample_name", "threshold", "heuristic")
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .collect()
+                }
                 rows = []
-                for heuristic, pairs in ((False, scored), (True, kept)):
-                    labelled = pairs.withColumn("threshold", F.explode(F.array(*[F.lit(t) for t in ts]))).where(
-                        F.round("similarity", 9) >= F.col("threshold")
-                    )
-                    for sample in K.SAMPLE_NAMES:
-                        for t in ts:
-                            cell = labelled.where((F.col("sample_name") == sample) & (F.col("threshold") == t))
-                            PF.write_pairs(
-                                cell,
-                                PF.pair_file_path(f"{root}/mr_result", sample, t, heuristic, name=f"{n_exec}_workers"),
-                            )
-                    counts = {
-                        (r["sample_name"], r["threshold"]): r["n"]
-                        for r in labelled.groupBy("sample_name", "threshold").agg(F.count(F.lit(1)).alias("n")).collect()
-                    }
-                    for sample in K.SAMPLE_NAMES:
-                        for t in ts:
-                            tf = float(fit.get(sample, 0.0))
-                            rows.append(
-                                (
-                                    "mapreduce", sample, t, heuristic, int(counts.get((sample, t), 0)), tf,
-                                    None, None, float(exec_time), tf + float(exec_time), int(n_slices), int(n_exec),
-                                )
-                            )
-                    labelled_out = labelled.select("sample_name", "threshold", F.lit(heuristic).alias("heuristic"),
-                                                   "doc_a", "doc_b", "similarity")
-                    publish(
-                        spark,
-                        f"{root}/pairs{setting}/{'heuristic' if heuristic else 'exact'}",
-                        lambda staging, df=labelled_out: df.write.parquet(staging),
+                for sample, t, heuristic in cells:
+                    tf = float(fit.get(sample, 0.0))
+                    rows.append(
+                        (
+                            "mapreduce", sample, t, heuristic, int(counts.get((sample, t, heuristic), 0)), tf,
+                            None, None, float(exec_time), tf + float(exec_time), int(n_slices), int(n_exec),
+                        )
                     )
                 record = spark.createDataFrame(rows, RUN_SCHEMA)
                 publish(spark, f"{root}/settings{setting}", lambda staging, df=record: df.write.parquet(staging))
@@ -427,16 +454,19 @@ def prefix_filter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of the prefix-filter sweep; identical for every partition setting.
 
     Returns the rows of the first setting after checking that every other
-    setting stored exactly the same rows.
+    setting stored the same rows. Similarities are compared rounded to 9
+    decimals: the summation order, and so the last bits of a sum, follows the
+    partitioning.
     """
     root = prefix_filter_sweep_store(spark, folder)
-    schema = "sample_name string, threshold double, heuristic boolean, doc_a string, doc_b string, similarity double"
+    cols = ["sample_name", "threshold", "heuristic", "doc_a", "doc_b", "similarity"]
     first = f"e{EXECUTOR_LABELS[0]}s{SLICE_COUNTS[0]}"
-    base = spark.read.schema(schema).parquet(f"{root}/pairs/setting={first}/exact", f"{root}/pairs/setting={first}/heuristic")
+    base = spark.read.parquet(f"{root}/pairs/setting={first}").select(*cols)
+    key = [*cols[:-1], F.round("similarity", 9).alias("similarity")]
     for n_exec in EXECUTOR_LABELS:
         for n_slices in SLICE_COUNTS:
-            here = f"{root}/pairs/setting=e{n_exec}s{n_slices}"
-            other = spark.read.schema(schema).parquet(f"{here}/exact", f"{here}/heuristic")
-            if other.exceptAll(base).limit(1).count() or base.exceptAll(other).limit(1).count():
+            other = spark.read.parquet(f"{root}/pairs/setting=e{n_exec}s{n_slices}").select(*cols)
+            a, b = other.select(*key), base.select(*key)
+            if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
                 raise RuntimeError(f"partition setting e{n_exec}s{n_slices} changed the pairs")
     return base

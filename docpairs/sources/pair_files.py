@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docpairs.sources.tables import publish
+from docpairs.sources.tables import publish, publish_cells
 
 PAIR_SCHEMA = T.StructType(
     [
@@ -51,6 +51,34 @@ def write_pairs(pairs: DataFrame, path: str) -> bool:
     return publish(spark, path, write)
 
 
+def _ordered(pairs: DataFrame, leading=()):
+    keys = [*[F.col(c) for c in leading], F.col("similarity").desc(), F.col("doc_a").asc(), F.col("doc_b").asc()]
+    n = max(pairs.sparkSession.sparkContext.defaultParallelism, 1)
+    return pairs.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
+def write_pair_cells(pairs: DataFrame, cell_cols, cells, path_of) -> list[tuple]:
+    """Write the pair file of every cell (values of ``cell_cols``) in one job.
+
+    Rows are range-partitioned by cell and descending similarity, so each
+    cell's part files, in name order, are sorted. Complete files are left
+    untouched; returns the cells written.
+    """
+    cols = list(cell_cols)
+
+    def write(df: DataFrame, staging: str) -> None:
+        (
+            _ordered(df.select(*cols, "doc_a", "doc_b", "similarity"), cols)
+            .write.partitionBy(*cols)
+            .option("header", False)
+            .option("quote", '"')
+            .option("escape", '"')
+            .csv(staging)
+        )
+
+    return publish_cells(pairs, cols, cells, path_of, write)
+
+
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read a pair file back as ``doc_a, doc_b, similarity``."""
     return (

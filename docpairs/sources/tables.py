@@ -11,9 +11,10 @@ is deleted, including partial outputs of earlier runs.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_SUCCESS"
 
@@ -66,6 +67,57 @@ def publish(spark: SparkSession, final: str, write: Callable[[str], None]) -> bo
     return True
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create the completion marker of ``path`` (creating the folder if needed)."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/{MARKER}")
+    fs.mkdirs(hpath.getParent())
+    fs.create(hpath, True).close()
+
+
+def publish_cells(
+    df: DataFrame,
+    cell_cols: Sequence[str],
+    cells: Sequence[tuple],
+    path_of: Callable[[tuple], str],
+    write: Callable[[DataFrame, str], None],
+) -> list[tuple]:
+    """Publish one folder per cell from a single partitioned write.
+
+    ``df`` holds the rows of all ``cells`` (values of ``cell_cols``); ``write``
+    writes a frame partitioned by ``cell_cols`` to a folder. Each cell's
+    partition folder gets a completion marker and is renamed to
+    ``path_of(cell)``; a cell without rows gets an empty, complete folder.
+    Cells already complete are skipped and left untouched. Returns the cells
+    published.
+    """
+    spark = df.sparkSession
+    todo = [c for c in cells if not is_complete(spark, path_of(c))]
+    if not todo:
+        return []
+    for cell in todo:
+        if path_exists(spark, path_of(cell)):
+            raise RuntimeError(f"{path_of(cell)} exists but is incomplete; move it aside to rebuild it")
+    wanted = F.lit(False)
+    for cell in todo:
+        match = F.lit(True)
+        for col, value in zip(cell_cols, cell):
+            match = match & (F.col(col) == F.lit(value))
+        wanted = wanted | match
+    staging = stage_path(path_of(todo[0]))
+    write(df.where(wanted), staging)
+    for cell in todo:
+        part = staging + "".join(f"/{col}={_partition_value(value)}" for col, value in zip(cell_cols, cell))
+        mark_complete(spark, part)
+        _rename(spark, part, path_of(cell))
+    return todo
+
+
+def _partition_value(value) -> str:
+    if isinstance(value, bool):
+        return str(value).lower()
+    return str(value)
+
+
 def write_table(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (rows sorted by ``key`` within files) and read it back."""
     spark = df.sparkSession
