@@ -44,7 +44,7 @@ MAX_BLOCK_DOCS = 2500
 MAX_BLOCK_ROWS = 400_000
 DENSE_FRACTION = 0.004
 DENSE_CELLS = 8_000_000
-SPARSE_CHUNK = 8_000_000
+SPARSE_CHUNK = 4_000_000
 SLACK = 1e-9
 
 
