@@ -1,0 +1,112 @@
+"""A Treebank-style word tokenizer as Spark regular-expression rewrites.
+
+The rules follow the published Penn Treebank conventions as implemented by
+NLTK's ``word_tokenize``: text is split into sentences at ``.``, ``!`` or ``?``
+followed by white space, and each sentence is rewritten by a fixed sequence of
+substitutions (quotes, punctuation, brackets, double dashes, clitics and
+contractions) before splitting on white space. Only the final period of a
+sentence is split off. It approximates, and is not guaranteed to equal, the
+NLTK implementation (whose sentence splitter is a trained model).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# NLTK's English stop list (179 words), in its published order.
+NLTK_ENGLISH_STOP_WORDS = (
+    "i me my myself we our ours ourselves you you're you've you'll you'd your yours yourself yourselves "
+    "he him his himself she she's her hers herself it it's its itself they them their theirs themselves "
+    "what which who whom this that that'll these those am is are was were be been being have has had having "
+    "do does did doing a an the and but if or because as until while of at by for with about against between "
+    "into through during before after above below to from up down in out on off over under again further then "
+    "once here there when where why how all any both each few more most other some such no nor not only own "
+    "same so than too very s t can will just don don't should should've now d ll m o re ve y ain aren aren't "
+    "couldn couldn't didn didn't doesn doesn't hadn hadn't hasn hasn't haven haven't isn isn't ma mightn "
+    "mightn't mustn mustn't needn needn't shan shan't shouldn shouldn't wasn wasn't weren weren't won won't "
+    "wouldn wouldn't"
+).split()
+
+# Treebank rewrites, applied in this order (Java replacement syntax).
+_REWRITES = [
+    # starting quotes
+    (r"([«“‘„]|[`]+)", " $1 "),
+    (r'^"', "``"),
+    (r"(``)", " $1 "),
+    (r"([ (\[{<])(\"|'{2})", "$1 `` "),
+    (r"(?i)(')(?!re|ve|ll|m|t|s|d|n)(\w)\b", "$1 $2"),
+    # punctuation
+    (r"([^.])(\.)([\]\)}>\"'»”’ ]*)\s*$", "$1 $2 $3 "),
+    (r"([:,])([^\d])", " $1 $2"),
+    (r"([:,])$", " $1 "),
+    (r"\.{2,}", " $0 "),
+    (r"[;@#$%&]", " $0 "),
+    (r"([^.])(\.)([\]\)}>\"']*)\s*$", "$1 $2$3 "),
+    (r"[?!]", " $0 "),
+    (r"([^'])' ", "$1 ' "),
+    (r"[*]", " $0 "),
+    # brackets and double dashes
+    (r"[\]\[\(\)\{\}<>]", " $0 "),
+    (r"--", " -- "),
+]
+
+# Ending quotes, clitics and contractions, applied to the sentence padded with spaces.
+_ENDING = [
+    (r"([»”’])", " $1 "),
+    (r"''", " '' "),
+    (r'"', " '' "),
+    (r"([^' ])('[sS]|'[mM]|'[dD]|') ", "$1 $2 "),
+    (r"([^' ])('ll|'LL|'re|'RE|'ve|'VE|n't|N'T) ", "$1 $2 "),
+    (r"(?i)\b(can)(not)\b", " $1 $2 "),
+    (r"(?i)\b(d)('ye)\b", " $1 $2 "),
+    (r"(?i)\b(gim)(me)\b", " $1 $2 "),
+    (r"(?i)\b(gon)(na)\b", " $1 $2 "),
+    (r"(?i)\b(got)(ta)\b", " $1 $2 "),
+    (r"(?i)\b(lem)(me)\b", " $1 $2 "),
+    (r"(?i)\b(more)('n)\b", " $1 $2 "),
+    (r"(?i)\b(wan)(na)(?=\s)", " $1 $2 "),
+    (r"(?i) ('t)(is)\b", " $1 $2 "),
+    (r"(?i) ('t)(was)\b", " $1 $2 "),
+]
+
+SENTENCE_BREAK = r"(?<=[.!?])\s+"
+
+
+def _rewrite_sentence(sentence: Column) -> Column:
+    out = sentence
+    for pattern, repl in _REWRITES:
+        out = F.regexp_replace(out, pattern, repl)
+    out = F.concat(F.lit(" "), out, F.lit(" "))
+    for pattern, repl in _ENDING:
+        out = F.regexp_replace(out, pattern, repl)
+    return F.filter(F.split(F.trim(out), r"\s+"), lambda tok: tok != F.lit(""))
+
+
+def word_tokenize(text: Column) -> Column:
+    """Sentence-split ``text`` and tokenize each sentence; an array of tokens."""
+    sentences = F.filter(F.split(F.trim(F.coalesce(text, F.lit(""))), SENTENCE_BREAK), lambda s: s != F.lit(""))
+    return F.flatten(F.transform(sentences, _rewrite_sentence))
+
+
+# Noun suffix rewrites of WordNet's morphology, in its published order.
+NOUN_SUFFIXES = [
+    ("s", ""),
+    ("ses", "s"),
+    ("ves", "f"),
+    ("xes", "x"),
+    ("zes", "z"),
+    ("ches", "ch"),
+    ("shes", "sh"),
+    ("men", "man"),
+    ("ies", "y"),
+]
+
+
+def noun_base_forms(token: Column) -> Column:
+    """The token and every base form the suffix rewrites give for it."""
+    candidates = [token]
+    for suffix, replacement in NOUN_SUFFIXES:
+        stem = F.left(token, F.length(token) - F.lit(len(suffix)))
+        candidates.append(F.when(token.endswith(suffix), F.concat(stem, F.lit(replacement))))
+    return F.filter(F.array(*candidates), lambda c: c.isNotNull() & (F.length(c) > 0))

@@ -1,0 +1,36 @@
+"""Treebank-style tokenization and dictionary noun lemmas."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from docpairs.functions.treebank import NLTK_ENGLISH_STOP_WORDS, word_tokenize
+from docpairs.operators.cleaning import reference_style_clean
+
+
+def _tok(spark, text):
+    return spark.createDataFrame([(text,)], "t string").select(word_tokenize(F.col("t")).alias("x")).first().x
+
+
+def test_published_examples(spark):
+    assert _tok(spark, "Good muffins cost $3.88 in New York.  Please buy me two of them.") == [
+        "Good", "muffins", "cost", "$", "3.88", "in", "New", "York", ".",
+        "Please", "buy", "me", "two", "of", "them", ".",
+    ]
+    assert _tok(spark, "They'll save and invest more.") == ["They", "'ll", "save", "and", "invest", "more", "."]
+    assert _tok(spark, "hi, there! can't (really)...") == ["hi", ",", "there", "!", "ca", "n't", "(", "really", ")", "..."]
+    assert _tok(spark, "") == []
+
+
+def test_stop_list_size():
+    assert len(NLTK_ENGLISH_STOP_WORDS) == 179 and len(set(NLTK_ENGLISH_STOP_WORDS)) == 179
+
+
+def test_reference_style_clean(spark):
+    docs = spark.createDataFrame(
+        [("1", "Cats", "The cats sat on boxes, and the cat saw a box."), ("2", None, "the of and")],
+        "doc_id string, title string, text string",
+    )
+    out = {r.doc_id: r.tokens for r in reference_style_clean(docs).collect()}
+    assert out["1"] == ["cat", "cat", "sat", "box", "cat", "saw", "box"]
+    assert out["2"] == []
