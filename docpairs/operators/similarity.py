@@ -6,13 +6,17 @@ at least ``t``; the similarity column is the unrounded dot product. Documents
 without terms never pair. Results do not depend on the strategy:
 
 ``tiles``   exact blocked all-pairs kernel (``docpairs.operators.tiles``);
-            the default, as its work is balanced by construction.
+            its work per tile is balanced by construction.
 ``prefix``  prefix filtering with d* and L2 bounds
             (``docpairs.operators.prefix``); best for very large sets at high
             thresholds.
 ``terms``   the plain equi-join on the term followed by a sum; small inputs
             and cross-checks only, since a frequent term yields the square of
             its document frequency in rows.
+``auto``    (the default) tiles while the number of document blocks stays
+            within ``AUTO_MAX_BLOCKS``, prefix filtering beyond: tiles ship the
+            weights once per block, so their input shuffle grows with the
+            number of blocks, while the prefix join's grows with the postings.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from docpairs.operators import prefix as P
 from docpairs.operators import tiles as TL
 
 STRATEGIES = ("tiles", "prefix", "terms")
+AUTO_MAX_BLOCKS = 64
 
 
 def validate_threshold(t: float) -> float:
@@ -78,7 +83,7 @@ def similarity_join(
     t: float = 0.7,
     groups: Sequence[str] = (),
     heuristic: bool = False,
-    strategy: str = "tiles",
+    strategy: str = "auto",
 ) -> DataFrame:
     """``groups, doc_a, doc_b, similarity``: every pair with rounded similarity >= ``t``.
 
@@ -86,11 +91,15 @@ def similarity_join(
     applied as well.
     """
     t = validate_threshold(t)
-    if strategy not in STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
+    if strategy not in (*STRATEGIES, "auto"):
+        raise ValueError(f"unknown strategy {strategy!r}; expected auto or one of {STRATEGIES}")
     gs = list(groups)
+    blocks = None
+    if strategy == "auto":
+        blocks = TL.choose_blocks(weights, gs)
+        strategy = "tiles" if blocks <= AUTO_MAX_BLOCKS else "prefix"
     if strategy == "tiles":
-        return _qualifying(TL.tile_pairs(weights, t, gs, heuristic=heuristic), t)
+        return _qualifying(TL.tile_pairs(weights, t, gs, heuristic=heuristic, blocks=blocks), t)
     if strategy == "prefix":
         pairs = P.prefix_filtered_join(weights, t, gs)
     else:
@@ -101,7 +110,7 @@ def similarity_join(
 
 
 def length_filtered_join(
-    weights: DataFrame, t: float = 0.7, groups: Sequence[str] = (), strategy: str = "tiles"
+    weights: DataFrame, t: float = 0.7, groups: Sequence[str] = (), strategy: str = "auto"
 ) -> DataFrame:
     """Pairs of ``similarity_join`` whose weight masses are within a factor of two.
 
@@ -132,7 +141,7 @@ def threshold_sweep(
     thresholds: Sequence[float] = (0.3, 0.5, 0.7, 0.9),
     groups: Sequence[str] = (),
     heuristic: bool = False,
-    strategy: str = "tiles",
+    strategy: str = "auto",
 ) -> DataFrame:
     """``groups, threshold, doc_a, doc_b, similarity``: pairs at every listed threshold.
 

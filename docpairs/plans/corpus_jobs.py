@@ -114,13 +114,23 @@ def qrels_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Current documents whose text (edge white space removed) is shared with another document."""
+    """Current documents whose text (edge white space removed) is shared with another document.
+
+    Documents are grouped by the SHA-256 digest and length of their stripped
+    text rather than by the text itself, so the shuffle carries a few dozen
+    bytes per document instead of whole texts.
+    """
     docs = current(spark, folder).where(~is_blank(F.col("text")))
-    keyed = docs.select("doc_id", strip_whitespace(F.col("text")).alias("_text"))
-    groups = keyed.groupBy("_text").agg(
-        F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")
-    ).where(F.col("group_size") >= 2)
-    return keyed.join(groups, "_text").select("doc_id", "group_id", "group_size")
+    stripped = strip_whitespace(F.col("text"))
+    keyed = docs.select(
+        "doc_id", F.sha2(stripped, 256).alias("_digest"), F.octet_length(stripped).alias("_bytes")
+    )
+    groups = (
+        keyed.groupBy("_digest", "_bytes")
+        .agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+        .where(F.col("group_size") >= 2)
+    )
+    return keyed.join(groups, ["_digest", "_bytes"]).select("doc_id", "group_id", "group_size")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

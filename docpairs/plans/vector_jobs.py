@@ -96,11 +96,11 @@ def score_pairs(spark: SparkSession, folder: str, t: float = 0.7) -> DataFrame:
     return S.score_pairs(P.candidate_pairs(weights, t), weights)
 
 
-def similarity_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "tiles") -> DataFrame:
+def similarity_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "auto") -> DataFrame:
     return S.similarity_join(_model(spark, folder)[1], t, strategy=strategy)
 
 
-def length_filtered_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "tiles") -> DataFrame:
+def length_filtered_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "auto") -> DataFrame:
     return S.length_filtered_join(_model(spark, folder)[1], t, strategy=strategy)
 
 
