@@ -53,3 +53,20 @@ def test_run_metrics_stream_counts_each_run_once(spark):
     cols = ["day_start", "strategy", "runs", "failed", "mean_total_time"]
     expected = window_metrics(_day_rows(unique_runs(log)))
     assert diff(spark_rows(expected, cols), spark_rows(final_metrics(spark, f"{work}/out"), cols)) is None
+
+
+def test_similarity_stream_with_restart_equals_batch_job(spark):
+    from docpairs.plans.similar_documents import similar_documents
+    from docpairs.streaming.similarity_stream import current_pairs, start_similarity_stream
+
+    folder = dataset("sf0.001")
+    feed = read_table(spark, folder, "corpus")
+    stops, lemmas = read_table(spark, folder, "stop_words"), read_table(spark, folder, "lemma_forms")
+    work = tempfile.mkdtemp(prefix="docpairs-stream-", dir="/tmp")
+    _split_by(feed, "ingested_at", 2, f"{work}/src")
+    q = start_similarity_stream(spark, f"{work}/src/part=000", stops, lemmas, f"{work}/out", f"{work}/ckpt")
+    q.awaitTermination()
+    q = start_similarity_stream(spark, f"{work}/src/part=*", stops, lemmas, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    cols = ["doc_a", "doc_b", "similarity"]
+    assert diff(spark_rows(similar_documents(spark, folder), cols), spark_rows(current_pairs(spark, f"{work}/out"), cols)) is None
