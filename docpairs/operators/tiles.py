@@ -153,7 +153,7 @@ def _pairs_kernel(pdf, groups, t_min, heuristic):
     return out
 
 
-def _top_rows(sims: np.ndarray, row_ids, col_ids, k: int, exclude_diagonal: bool):
+def _top_rows(sims: np.ndarray, k: int, exclude_diagonal: bool):
     """Per row, the columns whose rounded similarity reaches the row's k-th best."""
     rows, cols = [], []
     rounded = np.round(sims, 9)
@@ -175,12 +175,12 @@ def _top_rows(sims: np.ndarray, row_ids, col_ids, k: int, exclude_diagonal: bool
 def _topk_kernel(pdf, groups, k):
     diagonal, left, right, n_terms = _split(pdf, False)
     sims = _products(left, right, n_terms)
-    r, c = _top_rows(sims, left.ids, right.ids, k, diagonal)
+    r, c = _top_rows(sims, k, diagonal)
     doc = [left.ids[r]]
     nbr = [right.ids[c]]
     val = [sims[r, c]]
     if not diagonal:
-        r2, c2 = _top_rows(sims.T, right.ids, left.ids, k, False)
+        r2, c2 = _top_rows(sims.T, k, False)
         doc.append(right.ids[r2])
         nbr.append(left.ids[c2])
         val.append(sims.T[r2, c2])
