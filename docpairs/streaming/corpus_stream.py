@@ -38,7 +38,7 @@ def start_corpus_merge(
     reader = spark.readStream.schema(feed_schema(spark, source))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(stream_path(source))
+    stream = reader.parquet(stream_path(spark, source))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         if is_complete(spark, epoch_path(state_root, epoch)):

@@ -59,7 +59,7 @@ def start_run_metrics(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = (
-        reader.parquet(stream_path(source))
+        reader.parquet(stream_path(spark, source))
         .withWatermark("logged_at", LATENESS)
         .dropDuplicatesWithinWatermark(["run_id"])
     )
