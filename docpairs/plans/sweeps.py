@@ -411,7 +411,7 @@ def prefix_filter_sweep_store(
                 spark.conf.set("spark.sql.shuffle.partitions", str(int(n_exec) * int(n_slices)))
                 start = time.time()
                 scored = cut_lineage(PX.join_with_index(index, ts[0], groups))
-                kept = cut_lineage(S.mass_filter(scored, mass, groups))
+                kept = S.mass_filter(scored, mass, groups)
                 exec_time = time.time() - start
                 both = _label(scored, ts).withColumn("heuristic", F.lit(False)).unionByName(
                     _label(kept, ts).withColumn("heuristic", F.lit(True))
