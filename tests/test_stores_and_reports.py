@@ -142,3 +142,25 @@ def test_run_checks(spark):
     ]
     got = {r.run_id: (r.failed, r.consistent) for r in RR.checked_runs(_runs(spark, rows)).collect()}
     assert got == {1: (False, True), 2: (False, False), 3: (False, True), 4: (True, None), 5: (False, False)}
+
+
+def test_feed_validation_reasons(spark):
+    t = dt.datetime(2021, 1, 1)
+    schema = (
+        "doc_id string, revision int, status string, title string, text string,"
+        " metadata struct<url:string,pubmed_id:string>, updated_at timestamp, ingested_at timestamp"
+    )
+    long_text = " ".join(["w"] * 50)
+    rows = [
+        ("a", 1, "ACTIVE", None, long_text, None, t, t),
+        ("b", 1, "active", None, "  \n ", None, t, t),
+        ("c", 1, "active", None, "too short", None, t, t),
+        ("c", 1, "active", None, "too short", None, t, t),
+        ("d", 1, "withdrawn", None, None, None, t, t),
+        ("e", 1, "active", None, long_text, None, t, t),
+        ("f", 1, "active", None, None, None, t, t),
+    ]
+    accepted, rejected = FD.validate_feed(spark.createDataFrame(rows, schema))
+    got = sorted((r.doc_id, r.revision, r.reason) for r in rejected.collect())
+    assert got == [("a", 1, "bad_status"), ("b", 1, "empty_text"), ("c", 1, "too_short"), ("f", 1, "empty_text")]
+    assert sorted(r.doc_id for r in accepted.collect()) == ["d", "e"]
