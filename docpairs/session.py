@@ -63,6 +63,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def stored(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    The plan runs exactly once, later uses read only the columns that they
+    need, and a lost executor recomputes nothing before this point.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` holds at most ``max_rows``.
 
