@@ -58,19 +58,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     by_beginning = _only_repeated(starts, F.col("beginning"), survivors)
     digest = F.when(F.col("again") & F.col("beginning").isNotNull(), F.unhex(F.sha2("text", 256)))
     read = stored(by_beginning.select("id", digest.alias("digest")), "text-digests")
-    groups = (
-        read.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    grouped = F.col("group_size").isNotNull()
-    keep = F.when(grouped, F.col("keep_id")).otherwise(F.col("id"))
-    return read.join(groups, "digest", "left").select(
+    # Texts that cannot have a copy stay out of the join: without a digest they would all meet in one task.
+    candidates = read.where(F.col("digest").isNotNull())
+    groups = candidates.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    single = read.where(F.col("digest").isNull()).select("id", F.col("id").alias("keep_id"), F.lit(1).alias("group_size"))
+    result = candidates.join(groups, "digest").select("id", "keep_id", "group_size").unionByName(single)
+    return result.select(
         F.col("id").alias(id_col),
-        keep.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        keep.eqNullSafe(F.col("id")).alias("kept"),
+        "keep_id",
+        F.col("group_size").cast("bigint").alias("group_size"),
+        F.col("keep_id").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
