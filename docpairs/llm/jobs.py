@@ -87,31 +87,30 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
-def compare_fingerprints(pairs: DataFrame) -> DataFrame:
-    """Fingerprints of texts, of edited versions and of each document's neighbour.
+def compare_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of edited versions, compared with each other and with a further text.
 
-    ``pairs`` has ``doc_id, text, edited, next_id``. Returns ``doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``, the
-    last two being the likeness to the edited text and to the text of ``next_id``.
+    ``texts`` has ``doc_id, text, edited, next_text``; null texts count as empty.
+    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next``, the last two being the likeness of the text's
+    fingerprint to those of ``edited`` and ``next_text``.
     """
-    done = pairs.select(
+    done = texts.select(
         "doc_id",
-        "next_id",
         F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
         fingerprint(F.col("text"))["hashes"].alias("hashes"),
         fingerprint(F.col("edited"))["hashes"].alias("edited_hashes"),
+        fingerprint(F.col("next_text"))["hashes"].alias("next_hashes"),
     )
-    own = done.withColumn("near_edited", likeness(F.col("hashes"), F.col("edited_hashes")))
-    following = done.select(F.col("doc_id").alias("next_id"), F.col("hashes").alias("next_hashes"))
-    return own.join(following, "next_id", "left").select(
+    return done.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         written(F.col("hashes")).alias("fingerprint"),
         written(F.col("edited_hashes")).alias("edited_fingerprint"),
-        "near_edited",
-        likeness(F.col("hashes"), F.coalesce("next_hashes", F.array())).alias("near_next"),
+        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
     )
 
 
