@@ -21,7 +21,8 @@ from docpairs.llm.mixing import cycled_weights, plan_mixture, word_count
 from docpairs.llm.packing import pack_pieces, rank_file_encoder, token_pieces
 from docpairs.llm.simhash import fingerprints, near_duplicates
 from docpairs.llm.url_rules import match_urls
-from docpairs.llm.winnowing import fingerprint, likeness, written
+from docpairs.llm.winnowing import fingerprints as winnowing_fingerprints
+from docpairs.llm.winnowing import likeness
 from docpairs.llm.word_pieces import byte_level_counter, count_tokens
 
 SEQUENCE_TOKENS = 2048
@@ -99,18 +100,16 @@ def compare_fingerprints(texts: DataFrame) -> DataFrame:
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        fingerprint(F.col("text"))["hashes"].alias("hashes"),
-        fingerprint(F.col("edited"))["hashes"].alias("edited_hashes"),
-        fingerprint(F.col("next_text"))["hashes"].alias("next_hashes"),
+        winnowing_fingerprints(F.col("text"), F.col("edited"), F.col("next_text"), positions=False).alias("f"),
     )
     return done.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        written(F.col("hashes")).alias("fingerprint"),
-        written(F.col("edited_hashes")).alias("edited_fingerprint"),
-        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+        F.lower(F.hex("f.hashes_0")).alias("fingerprint"),
+        F.lower(F.hex("f.hashes_1")).alias("edited_fingerprint"),
+        likeness("f.hashes_0", "f.hashes_1").alias("near_edited"),
+        likeness("f.hashes_0", "f.hashes_2").alias("near_next"),
     )
 
 

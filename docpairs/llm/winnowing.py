@@ -8,7 +8,7 @@ hash, and the kept positions tell where the passage is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -84,31 +84,48 @@ class Winnower:
         return hashes[fresh], positions[fresh]
 
 
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """``struct<hashes array<bigint>, positions array<bigint>>`` of a text column; null counts as empty.
+@cache
+def _winnower(gram: int, window: int) -> Winnower:
+    return Winnower(gram, window)
 
-    Equal texts have equal fingerprints.
-    """
 
-    @F.pandas_udf("hashes array<bigint>, positions array<bigint>")
-    def winnow(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        winnower = Winnower(gram, window)
-        for texts in batches:
-            rows = [winnower.select(text) for text in texts]
-            yield pd.DataFrame(
-                {"hashes": [h.astype(np.int64) for h, _ in rows], "positions": [p for _, p in rows]}
-            )
+def fingerprints(*texts: Column, gram: int = GRAM, window: int = WINDOW, positions: bool = True) -> Column:
+    """One struct with ``hashes_0, positions_0, hashes_1, ...`` for one or more text columns.
 
-    return winnow(F.coalesce(text, F.lit("")))
+    ``hashes`` holds the kept hashes as big-endian 32-bit numbers, so that
+    ``hex`` writes them out; ``positions`` says where in the text each stands
+    and can be left out. Null counts as empty. Equal texts have equal
+    fingerprints and are worked on once per batch, in whatever column they are.
+    """
+    fields = [f"hashes_{i} binary" + f", positions_{i} array<int>" * positions for i in range(len(texts))]
+
+    @F.pandas_udf(", ".join(fields))
+    def winnow(*columns: pd.Series) -> pd.DataFrame:
+        winnower = _winnower(gram, window)
+        done: dict[str, tuple[bytes, np.ndarray | None]] = {}
+        for text in (t for column in columns for t in column):
+            if text not in done:
+                hashes, at = winnower.select(text)
+                done[text] = hashes.astype(">u4").tobytes(), at.astype(np.int32) if positions else None
+        out = {}
+        for i, column in enumerate(columns):
+            out[f"hashes_{i}"] = [done[t][0] for t in column]
+            if positions:
+                out[f"positions_{i}"] = [done[t][1] for t in column]
+        return pd.DataFrame(out)
+
+    return winnow(*(F.coalesce(t, F.lit("")) for t in texts))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared part of two hash arrays, 0 to 1: twice the common hashes by the hashes of both. Two empty ones are alike."""
-    common = F.size(F.array_intersect(a, b))
-    both = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
-    return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * common / both)
+    """Shared part of two ``hashes``, 0 to 1: twice the common hashes by the hashes of both. Two empty ones are alike."""
 
+    @F.pandas_udf("double")
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        out = []
+        for x, y in zip(a, b):
+            x, y = (set(np.frombuffer(h, dtype=">u4").tolist()) for h in (x, y))
+            out.append(2 * len(x & y) / (len(x) + len(y)) if x or y else 1.0)
+        return pd.Series(out, dtype=float)
 
-def written(hashes: Column) -> Column:
-    """A hash array as text, eight hexadecimal digits for each hash in order."""
-    return F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")))
+    return compare(a, b)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import docpairs.llm.winnowing as winnowing
-from docpairs.llm.winnowing import Winnower, fingerprint, likeness, written
+from docpairs.llm.winnowing import Winnower, fingerprints, likeness
 
 
 def _slow(winnower, text):
@@ -43,10 +43,14 @@ def test_shared_passage_is_always_found():
 
 
 def test_columns_with_odd_texts(spark):
-    texts = ["", None, "short", "short", "x" * 300_000, "another text that is long enough to have several windows of hashes"]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    got = {r.id: r for r in rows.select("id", fingerprint(F.col("text")).alias("f")).select("id", "f.*", written(F.col("f.hashes")).alias("w")).collect()}
-    assert got[0].w == got[1].w == "" and got[2].w == got[3].w and len(got[2].w) == 8
-    assert len(got[4].hashes) == 300_000 - winnowing.GRAM - winnowing.WINDOW + 2
-    pair = lambda a, b: spark.createDataFrame([(a, b)], "a array<bigint>, b array<bigint>").select(likeness(F.col("a"), F.col("b"))).first()[0]
-    assert (pair([], []), pair([1], []), pair([1, 2, 2], [2, 3]), pair([5], [5])) == (1.0, 0.0, 0.5, 1.0)
+    long = "another text that is long enough to have several windows of hashes"
+    texts = ["", None, "short", "short", "x" * 300_000, long]
+    rows = spark.createDataFrame([(i, t, long) for i, t in enumerate(texts)], "id int, text string, other string")
+    done = rows.select("id", fingerprints(F.col("text"), F.col("other")).alias("f")).select("id", "f.*")
+    got = {r.id: r for r in done.withColumn("near", likeness("hashes_0", "hashes_1")).collect()}
+    assert got[0].hashes_0 == got[1].hashes_0 == b"" and got[2].hashes_0 == got[3].hashes_0 and len(got[2].hashes_0) == 4
+    assert len(got[4].positions_0) == 300_000 - winnowing.GRAM - winnowing.WINDOW + 2
+    assert [got[i].near for i in range(6)] == [0, 0, 0, 0, 0, 1]
+    pack = lambda *hashes: b"".join(h.to_bytes(4) for h in hashes)
+    pairs = spark.createDataFrame([(b"", b""), (pack(1), b""), (pack(1, 2, 2), pack(2, 3))], "a binary, b binary")
+    assert [r[0] for r in pairs.select(likeness("a", "b")).collect()] == [1.0, 0.0, 0.5]
