@@ -91,16 +91,25 @@ class QualityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def fit_quality(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Fits the model to ``text, label`` (1 good, 0 bad).
-
-    At most about ``per_label`` documents of each label are read, one half for
-    the dictionaries, the other for the curve; they pass through the driver.
-    With a single label the score is the same for all texts.
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, id_col: str = "doc_id", text_col: str = "text"
+) -> QualityModel:
+    """Fits the model to the texts of ``docs`` and the ``label`` (1 good, 0 bad) that ``labels`` has for their ids.
+
+    About ``per_label`` documents of each label are used, one half for the
+    dictionaries, the other for the curve. They are picked from ``labels`` before
+    any text is read, so their ids are few enough to broadcast, and their texts
+    pass through the driver. Documents without text or label are left out. With
+    a single label the score is the same for all texts.
     """
-    sample = labelled_sample(labelled.withColumn("label", F.col("label").cast("int")), per_label).toPandas()
+    known = labels.select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
+    picked = labelled_sample(known, per_label, key="id")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    sample = (
+        texts.join(F.broadcast(picked), "id").select("text", "label", F.xxhash64("text", F.lit(1)).alias("pick")).toPandas()
+    )
     sample = sample.sort_values(["pick", "text"])
-    for_curve = sample["pick"] >= 0.5
+    for_curve = sample["pick"] >= 0  # copies of a text fall into the same half
     good, bad = (build_dictionary(sample.loc[~for_curve & (sample["label"] == q), "text"].tolist()) for q in (1, 0))
     difference = SizeDifference(good, bad)
     unseen = sample[for_curve]

@@ -145,9 +145,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str):
     """The quality classifier, learned from the labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit_quality(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id").select("text", "label"))
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return fit_quality(read_table(spark, folder, "documents"), labels.withColumn("label", F.col("quality")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,8 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     trigrams are counted by the executors; the driver gets one count per
     language and bucket.
     """
-    sample = labelled_sample(labelled.withColumn("label", F.col("label").cast("string")), per_language)
+    rows = labelled.select("text", F.col("label").cast("string").alias("label"))
+    sample = labelled_sample(rows, per_language, key="text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

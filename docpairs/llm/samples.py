@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(labelled: DataFrame, per_label: int, seed: int = 0) -> DataFrame:
-    """``label, text, pick`` of about ``per_label`` rows of each label, or all of a rarer one.
+def labelled_sample(labelled: DataFrame, per_label: int, key: str, seed: int = 0) -> DataFrame:
+    """About ``per_label`` rows of each ``label``, or all of a rarer one, with their columns.
 
-    Rows are picked by a hash of their text, so reruns pick the same ones, and
-    ``pick`` is uniform below 1 within the sample of a label, to split it
-    further. Null labels and null texts are left out. One count per label
-    passes through the driver.
+    Rows are picked by a hash of the column ``key``, so reruns pick the same
+    ones. Rows without a label or key are left out. One count per label passes
+    through the driver.
     """
-    rows = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull()).select("label", "text")
+    rows = labelled.where(F.col("label").isNotNull() & F.col(key).isNotNull())
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts:
-        return rows.withColumn("pick", F.lit(0.0)).limit(0)
+        return rows.limit(0)
     shares = F.create_map(*(F.lit(x) for label, n in sorted(counts.items()) for x in (label, min(1.0, per_label / n))))
-    place = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return rows.withColumn("pick", place / shares[F.col("label")]).where(F.col("pick") < 1)
+    place = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return rows.where(place < shares[F.col("label")])

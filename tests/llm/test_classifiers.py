@@ -47,13 +47,15 @@ def test_quality(spark):
     syllables = ["the", "an", "ti", "on", "re", "sh", "ed", "ing", "or"]
     junk = lambda t: t.upper().replace(" ", "!! ") if rng.random() < 0.5 else t.replace(" ", "$$$ ")
     make = lambda n: [(t, 1) for t in _texts(rng, syllables, n)] + [(junk(t), 0) for t in _texts(rng, syllables, n // 3)]
-    model = fit_quality(spark.createDataFrame([*make(300), (None, 1), ("", 0), ("x", None)], "text string, label int"))
+    train = [(i, *r, "x") for i, r in enumerate([*make(300), (None, 1), ("", 0), ("x", None)])]
+    table = spark.createDataFrame([*train, (None, "y", 0, None)], "doc_id int, text string, label int, id string")
+    model = fit_quality(table.drop("label"), table.drop("text"))
     rows = spark.createDataFrame(make(100), "text string, label int").select("label", quality_score(F.col("text"), model).alias("s")).collect()
     assert sum((r.s >= 0.5) == bool(r.label) for r in rows) / len(rows) > 0.97
     odd = spark.createDataFrame([(None,), ("",), ("z" * 3_000_000,)], "text string").select(quality_score(F.col("text"), model).alias("s"))
     scores = [r.s for r in odd.collect()]
     assert scores[0] == scores[1] and all(0 <= s <= 1 for s in scores)
-    empty = fit_quality(spark.createDataFrame([], "text string, label int"))
+    empty = fit_quality(table.where("false"), table)
     assert 0 <= empty.probability(0.0) <= 1
 
 
@@ -67,7 +69,7 @@ def test_curve():
 
 def test_sample_is_bounded_and_stable(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("label"), F.col("id").cast("string").alias("text"))
-    sample = labelled_sample(rows, 500)
+    sample = labelled_sample(rows, 500, "text")
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     assert sizes["rare"] == 200 and 400 < sizes["common"] < 600
-    assert sample.exceptAll(labelled_sample(rows, 500)).count() == 0
+    assert sample.exceptAll(labelled_sample(rows, 500, "text")).count() == 0
