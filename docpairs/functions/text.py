@@ -72,10 +72,12 @@ def _split_clitic(token: Column) -> Column:
     """One token as an array of one or two tokens.
 
     ``don't`` becomes ``do``, ``n't``; otherwise a final apostrophe followed
-    only by letters is split off (``it's`` becomes ``it``, ``'s``).
+    only by letters is split off (``it's`` becomes ``it``, ``'s``). A lone
+    ``n't`` stays whole.
     """
     return (
-        F.when(
+        F.when(token == "n't", F.array(token))
+        .when(
             token.rlike(r".n't$"),
             F.array(F.regexp_extract(token, r"^(.+)n't$", 1), F.lit("n't")),
         )

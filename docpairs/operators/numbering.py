@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
+from docpairs.session import stored
 
 
 def dense_index(
@@ -34,11 +34,13 @@ def dense_index(
     spark = df.sparkSession
     n = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
     keys = [F.col(g) for g in groups] + list(order)
-    ranged = (
+    # Written once: evaluated again, the ranges could be sampled differently and the offsets would not fit.
+    ranged = stored(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "numbering",
     )
     stats = ranged.groupBy("_part", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")

@@ -18,7 +18,6 @@ cell's ``cosine_time`` and the file writing as its ``find_time``.
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -32,7 +31,7 @@ from docpairs.operators import prefix as PX
 from docpairs.operators import similarity as S
 from docpairs.operators import vectors as V
 from docpairs.operators.cleaning import clean_documents
-from docpairs.plans.corpus_vectors import MIN_WORDS, read_inputs
+from docpairs.plans.corpus_vectors import MIN_WORDS, input_fingerprint, read_inputs
 from docpairs.session import cut_lineage, require_checkpoint_dir
 from docpairs.sources import pair_files as PF
 from docpairs.sources.feed import current_corpus
@@ -62,13 +61,9 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-def dataset_key(folder: str) -> str:
-    """A short stable key of the input folder, part of every stage path."""
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-
-
 def stage_root(spark: SparkSession, folder: str) -> str:
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/docpairs/stages/{dataset_key(folder)}"
+    """Where the stages of ``folder`` are stored; tables that change get new stages."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/docpairs/stages/{input_fingerprint(spark, folder)}"
 
 
 @dataclass
@@ -116,13 +111,16 @@ def vectorize_samples_stages(
         def build(name=name) -> DataFrame:
             return V.tfidf(cleaned.where(F.col("sample_name") == name), groups=["sample_name"])
 
-        timer_params = dict(params)
-        if complete_version(spark, params_path(root, "weights", params)) is None:
+        weights_missing = complete_version(spark, params_path(root, "weights", params)) is None
+        if weights_missing or complete_version(spark, params_path(root, "fit_times", params)) is None:
             start = time.time()
-            materialize_stage(spark, root, "weights", params, build)
+            if weights_missing:
+                materialize_stage(spark, root, "weights", params, build)
+            else:  # a run stopped between the two stores: time the fit again
+                build().write.format("noop").mode("overwrite").save()
             elapsed = time.time() - start
             record = spark.createDataFrame([(name, elapsed)], "sample_name string, tfidf_time double")
-            materialize_stage(spark, root, "fit_times", timer_params, lambda record=record: record)
+            materialize_stage(spark, root, "fit_times", params, lambda record=record: record)
     stored = {
         stage: [complete_version(spark, params_path(root, stage, {"k": k, "seed": seed, "sample": n})) for n in K.SAMPLE_NAMES]
         for stage in ("weights", "fit_times")
@@ -146,8 +144,18 @@ def _cell_path(root: str, kind: str, sample: str, threshold: float, heuristic: b
     return f"{root}/{kind}/sample_name={sample}/threshold={threshold!r}/heuristic={str(heuristic).lower()}{extra}"
 
 
-def sweep_root(spark: SparkSession, folder: str, strategy: str, k: int, seed: int, store: str | None = None) -> str:
-    return params_path(store or stage_root(spark, folder), f"sweep_{strategy}", {"k": k, "seed": seed})
+def sweep_root(
+    spark: SparkSession,
+    folder: str,
+    strategy: str,
+    k: int,
+    seed: int,
+    store: str | None = None,
+    thresholds: Sequence[float] = THRESHOLDS,
+) -> str:
+    """Where a sweep keeps its results; a sweep over other thresholds has a store of its own."""
+    params = {"k": k, "seed": seed, "thresholds": "_".join(repr(t) for t in sorted(map(float, thresholds)))}
+    return params_path(store or stage_root(spark, folder), f"sweep_{strategy}", params)
 
 
 def brute_force_sweep_store(
@@ -167,7 +175,7 @@ def brute_force_sweep_store(
     published, which lets callers observe progress.
     """
     stages = vectorize_samples_stages(spark, folder, k, seed)
-    root = sweep_root(spark, folder, "sequential", k, seed, store)
+    root = sweep_root(spark, folder, "sequential", k, seed, store, thresholds)
     fit = {r["sample_name"]: r["tfidf_time"] for r in stages.fit_times.collect()}
     ts = sorted(float(t) for t in thresholds)
     for sample in K.SAMPLE_NAMES:
@@ -280,11 +288,8 @@ def brute_force_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_sweep_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the stored exact sweep of ``folder`` (run it first if it was never written)."""
-    root = sweep_root(spark, folder, "sequential", SAMPLE_K, SAMPLE_SEED)
-    if not is_complete(spark, root):
-        brute_force_sweep_store(spark, folder)
-    return load_results(spark, root)
+    """Reload the stored exact sweep of ``folder``; fails naming the path when it was never written."""
+    return load_results(spark, sweep_root(spark, folder, "sequential", SAMPLE_K, SAMPLE_SEED))
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +371,7 @@ def write_pairs(spark: SparkSession, folder: str, t: float = 0.7) -> DataFrame:
     stages = vectorize_samples_stages(spark, folder)
     weights = stages.weights.where(F.col("sample_name") == K.LONGEST).drop("sample_name")
     pairs = S.similarity_join(weights, t)
-    root = f"{require_checkpoint_dir(spark).rstrip('/')}/docpairs/pair_files/{dataset_key(folder)}"
+    root = f"{require_checkpoint_dir(spark).rstrip('/')}/docpairs/pair_files/{input_fingerprint(spark, folder)}"
     path = PF.pair_file_path(root, K.LONGEST, t)
     PF.write_pairs(pairs, path)
     return PF.read_pairs(spark, path)
@@ -393,7 +398,7 @@ def prefix_filter_sweep_store(
     """
     stages = vectorize_samples_stages(spark, folder, k, seed)
     fit = {r["sample_name"]: r["tfidf_time"] for r in stages.fit_times.collect()}
-    root = sweep_root(spark, folder, "mapreduce", k, seed)
+    root = sweep_root(spark, folder, "mapreduce", k, seed, thresholds=thresholds)
     ts = sorted(float(t) for t in thresholds)
     groups = ["sample_name"]
     mass = stages.weights.groupBy("sample_name", "doc_id").agg(F.sum("weight").alias("mass"))

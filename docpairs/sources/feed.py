@@ -49,7 +49,7 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
 
 def current_from_latest(latest: DataFrame) -> DataFrame:
     """The current corpus from a table of latest revisions."""
-    return latest.where(F.col("status") == ACTIVE).select(
+    return latest.where(~F.col("status").eqNullSafe(F.lit(WITHDRAWN))).select(
         "doc_id",
         "revision",
         "title",

@@ -28,6 +28,16 @@ def _format_threshold(threshold: float) -> str:
     return repr(float(threshold))
 
 
+# RFC-4180 quoting; ids keep their leading and trailing white space.
+CSV_OPTIONS = {
+    "header": False,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def pair_file_path(root: str, sample: str, threshold: float, heuristic: bool = False, name: str = "results") -> str:
     """``root/<sample>/<threshold>/<name>[_h].csv``."""
     suffix = "_h" if heuristic else ""
@@ -46,7 +56,7 @@ def write_pairs(pairs: DataFrame, path: str) -> bool:
     )
 
     def write(staging: str) -> None:
-        ordered.write.option("header", False).option("quote", '"').option("escape", '"').csv(staging)
+        ordered.write.options(**CSV_OPTIONS).csv(staging)
 
     return publish(spark, path, write)
 
@@ -70,9 +80,7 @@ def write_pair_cells(pairs: DataFrame, cell_cols, cells, path_of) -> list[tuple]
         (
             _ordered(df.select(*cols, "doc_a", "doc_b", "similarity"), cols)
             .write.partitionBy(*cols)
-            .option("header", False)
-            .option("quote", '"')
-            .option("escape", '"')
+            .options(**CSV_OPTIONS)
             .csv(staging)
         )
 
@@ -83,9 +91,7 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read a pair file back as ``doc_a, doc_b, similarity``."""
     return (
         spark.read.schema(PAIR_SCHEMA)
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
+        .options(**CSV_OPTIONS)
         .option("multiLine", True)
         .csv(path)
     )

@@ -96,7 +96,7 @@ def publish_cells(
         return []
     for cell in todo:
         if path_exists(spark, path_of(cell)):
-            raise RuntimeError(f"{path_of(cell)} exists but is incomplete; move it aside to rebuild it")
+            _rename(spark, path_of(cell), stage_path(path_of(cell)))  # partial cells are redone from scratch
     wanted = F.lit(False)
     for cell in todo:
         match = F.lit(True)
@@ -106,15 +106,18 @@ def publish_cells(
     staging = stage_path(path_of(todo[0]))
     write(df.where(wanted), staging)
     for cell in todo:
-        part = staging + "".join(f"/{col}={_partition_value(value)}" for col, value in zip(cell_cols, cell))
+        part = staging + "".join(f"/{col}={_partition_value(spark, value)}" for col, value in zip(cell_cols, cell))
         mark_complete(spark, part)
         _rename(spark, part, path_of(cell))
     return todo
 
 
-def _partition_value(value) -> str:
+def _partition_value(spark: SparkSession, value) -> str:
+    """``value`` as Spark names its partition folder."""
     if isinstance(value, bool):
         return str(value).lower()
+    if isinstance(value, float):
+        return spark.sparkContext._jvm.java.lang.Double.toString(value)
     return str(value)
 
 
