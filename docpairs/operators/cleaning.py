@@ -122,46 +122,3 @@ def clean_documents(
         lemma_forms=lemma_forms,
     )
     return edited.select(*keys, "tokens", F.array_join("tokens", " ").alias("clean_text"))
-
-
-def dictionary_lemmas(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``_tok, _lemma``: each distinct token's shortest base form found in ``lexicon(word)``.
-
-    Base forms are the token itself and its noun suffix rewrites; a token
-    with no base form in the lexicon keeps its own form. Tokens and lexicon
-    are joined by hash shuffles (both grow with the corpus).
-    """
-    from docpairs.functions.treebank import noun_base_forms
-
-    distinct = tokens.select(F.explode("tokens").alias("_tok")).distinct()
-    candidates = distinct.select("_tok", F.explode(noun_base_forms(F.col("_tok"))).alias("_cand"))
-    known = candidates.join(lexicon.select(F.col("word").alias("_cand")).distinct(), "_cand")
-    return known.groupBy("_tok").agg(
-        F.min(F.struct(F.length("_cand").alias("n"), F.col("_cand").alias("c")))["c"].alias("_lemma")
-    )
-
-
-def reference_style_clean(current: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``keys, tokens, clean_text`` cleaned in the style of the NLTK tool chain.
-
-    Steps: title and text joined, lower-cased, Treebank-style sentence and word
-    tokenization, NLTK's English stop list, tokens contained in the ASCII
-    punctuation string dropped, and noun lemmatisation by suffix rewrites.
-    WordNet is not available, so a base form counts as a word when it occurs
-    as a token somewhere in the corpus itself.
-    """
-    from docpairs.functions.treebank import NLTK_ENGLISH_STOP_WORDS, word_tokenize
-
-    spark = current.sparkSession
-    bodies = current.select(*keys, F.lower(T.compact(F.col("title"), F.col("text"))).alias("body"))
-    raw = bodies.select(*keys, word_tokenize(F.col("body")).alias("tokens"))
-    stops = spark.createDataFrame([(w,) for w in NLTK_ENGLISH_STOP_WORDS], "word string")
-    kept = edit_tokens(raw, keys, stop_words=stops, drop_punctuation=True)
-    lexicon = kept.select(F.explode("tokens").alias("word"))
-    lemmas = dictionary_lemmas(kept, lexicon)
-    rows = kept.select(*keys, F.posexplode_outer("tokens").alias("_pos", "_tok")).join(lemmas, "_tok", "left")
-    entry = F.when(F.col("_tok").isNotNull(), F.struct(F.col("_pos").alias("p"), F.coalesce("_lemma", "_tok").alias("t")))
-    regrouped = rows.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["t"]).alias("tokens")
-    )
-    return regrouped.select(*keys, "tokens", F.array_join("tokens", " ").alias("clean_text"))

@@ -203,8 +203,3 @@ def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
         FD.read_table(spark, folder, "stop_words"),
         FD.read_table(spark, folder, "lemma_forms"),
     )
-
-
-def reference_text_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean every current document in the style of the NLTK tool chain (see ``reference_style_clean``)."""
-    return C.reference_style_clean(current(spark, folder))
