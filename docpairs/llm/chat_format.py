@@ -21,22 +21,22 @@ Turn = tuple[str, str]  # role, text
 Render = Callable[[Sequence[Turn]], str]
 
 PROBE = "\x00"  # a text that no template starts a closing marker with
+PART = 8  # turns located together in a long conversation
+CONTEXT = 2  # turns rendered before them
 
 
 def _shared(a: str, b: str) -> int:
     return len(os.path.commonprefix((a, b)))
 
 
-def locate_turns(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple[int, int]] | None]:
-    """The rendered conversation and the span (start, end) of each turn's text in it.
+def _locate_by_prefixes(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple[int, int]] | None]:
+    """Output and text spans from rendering every prefix of ``turns``.
 
     Turn k is rendered with its text, without text and with a probe character.
     The last two part where the text begins, and the text is as long as the
-    output grew. The spans are None when the template rewrites history: when a
-    later output changes anything up to the end of an earlier turn's text.
+    output grew. The spans are None when a later output changes anything up to
+    the end of an earlier turn's text.
     """
-    if not turns:
-        return render([]), []
     spans: list[tuple[int, int]] = []
     before, settled = render([]), 0
     for k, (role, _) in enumerate(turns):
@@ -50,6 +50,32 @@ def locate_turns(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple
     return before, spans
 
 
+def locate_turns(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple[int, int]] | None]:
+    """The rendered conversation and the span (start, end) of each turn's text in it.
+
+    The spans are None when the template rewrites history.
+
+    Rendering all prefixes costs the square of the turns, so a long conversation
+    is located part by part, each rendered with the ``CONTEXT`` turns before it,
+    and every part must stand in the whole output exactly as it was rendered. If
+    one does not, because the template looks further back or ahead, all prefixes
+    are rendered after all.
+    """
+    if len(turns) <= PART:
+        return _locate_by_prefixes(turns, render)
+    whole, spans = render(turns), []
+    for first in range(0, len(turns), PART):
+        context = min(CONTEXT, first)
+        part, local = _locate_by_prefixes(turns[first - context : first + PART], render)
+        if local is None:
+            return _locate_by_prefixes(turns, render)
+        begin, at = (local[context - 1][1], spans[-1][1]) if context else (0, 0)
+        if not whole.startswith(part[begin : local[-1][1]], at):
+            return _locate_by_prefixes(turns, render)
+        spans.extend((start - begin + at, end - begin + at) for start, end in local[context:])
+    return whole, spans
+
+
 class MarkedTemplate:
     """Turns between markers; marker strings inside texts are escaped reversibly.
 
@@ -117,9 +143,8 @@ def format_conversations(turns: DataFrame, render: Render = MarkedTemplate.rende
 
     Turns go by ``turn``, ties by role and text; repeated rows are repeated
     turns. Null roles and texts are empty, rows without ``conv_id`` form one
-    conversation with a null id. A conversation is one record and is rendered in
-    one piece; as a black box may rewrite anything, the work grows with the
-    square of its turns.
+    conversation with a null id. A conversation is one record, handled by one
+    task. ``render`` must accept any run of turns.
     """
     gathered = (
         turns.groupBy("conv_id")

@@ -11,7 +11,7 @@ from docpairs.llm.chat_format import MarkedTemplate, conversation_digests, forma
 
 _bits = st.sampled_from(["[INST]", "[/INST]", "</s>", "<s>", "\\", " ", "\n", "[TEXT]", "[/TURN]", "[SYS]", "a", "</", "s>", "["])
 _text = st.lists(_bits, max_size=7).map("".join)
-_turns = st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "tool", "", "[TEXT] "]), _text), max_size=5)
+_turns = st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "tool", "", "[TEXT] "]), _text), max_size=20)
 
 
 @settings(max_examples=400, deadline=None)
@@ -27,7 +27,9 @@ def test_templates_that_rewrite_history_are_reported():
         last = len(turns) - 1
         return "".join(f"<{r}>{t if r == 'user' or i == last else ''}<end>" for i, (r, t) in enumerate(turns))
 
-    turns = [("user", "a"), ("assistant", "b"), ("user", "c")]
+    long = [("user", "a"), ("assistant", "b")] * 30
+    assert locate_turns(long, last_answer_only)[1] is None
+    turns = long[:2] + [("user", "c")]
     assert locate_turns(turns, last_answer_only) == ("<user>a<end><assistant><end><user>c<end>", None)
 
     def closing_line(turns):
@@ -36,6 +38,34 @@ def test_templates_that_rewrite_history_are_reported():
     formatted, spans = locate_turns(turns, closing_line)
     assert [formatted[s:e] for s, e in spans] == ["a", "b", "c"]
 
+    def last_turns_only(turns):
+        return "".join(f"<{r}>{t if i >= len(turns) - 20 else ''}" for i, (r, t) in enumerate(turns))
+
+    assert locate_turns(long, last_turns_only)[1] is None
+
+    def numbered(turns):
+        return "".join(f"<{i} {r}>{t}" for i, (r, t) in enumerate(turns))
+
+    formatted, spans = locate_turns(long, numbered)
+    assert formatted == numbered(long) and [formatted[s:e] for s, e in spans] == ["a", "b"] * 30
+
+
+def test_long_conversations_are_rendered_in_proportion():
+    rendered = []
+
+    def counting(turns):
+        rendered.append(len(turns))
+        return MarkedTemplate.render(turns)
+
+    work = []
+    for n in (200, 400):
+        rendered.clear()
+        turns = [("user" if i % 2 else "assistant", f"turn {i} </s>") for i in range(n)]
+        formatted, spans = locate_turns(turns, counting)
+        assert [MarkedTemplate.unescape(formatted[s:e]) for s, e in spans] == [t for _, t in turns]
+        work.append(sum(rendered))
+    assert work[1] < 2.1 * work[0]
+
 
 def test_table_with_odd_rows(spark):
     rows = [
