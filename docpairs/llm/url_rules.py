@@ -103,7 +103,8 @@ def match_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     )
     # All keys that start with the rule's lie between the key itself and the key with the last character behind it.
     reach = F.sequence(range_of(F.col("key")), range_of(F.concat("key", F.lit("\U0010ffff"))))
-    spread = named.withColumn("range", F.explode(reach))
+    # Ranges without URLs need no rules.
+    spread = named.withColumn("range", F.explode(reach)).join(placed.select("range").distinct(), "range", "left_semi")
 
     def join(urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
         urls = urls.sort_values("key", kind="stable")
