@@ -5,32 +5,24 @@ as ``doc_a < doc_b``; it qualifies when its similarity rounded to 9 decimals is
 at least ``t``; the similarity column is the unrounded dot product. Documents
 without terms never pair. Results do not depend on the strategy:
 
-``tiles``   exact blocked all-pairs kernel (``docpairs.operators.tiles``);
-            its work per tile is balanced by construction.
-``prefix``  prefix filtering with d* and L2 bounds
-            (``docpairs.operators.prefix``); best for very large sets at high
-            thresholds.
-``terms``   the plain equi-join on the term followed by a sum; small inputs
-            and cross-checks only, since a frequent term yields the square of
-            its document frequency in rows.
-``auto``    (the default) tiles while the number of document blocks stays
-            within ``AUTO_MAX_BLOCKS``, prefix filtering beyond: tiles ship the
-            weights once per block, so their input shuffle grows with the
-            number of blocks, while the prefix join's grows with the postings.
+``postings``  the default, for any size: only the rarer terms of each document
+              are joined, copies once, long posting lists in pieces
+              (``docpairs.operators.posting_join``).
+``tiles``     compares all documents in dense blocks (``docpairs.operators.tiles``);
+              quadratic, and somewhat faster on a few thousand documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docpairs.operators import prefix as P
 from docpairs.operators import tiles as TL
+from docpairs.operators.posting_join import posting_join, similar_classes
 
-STRATEGIES = ("tiles", "prefix", "terms")
-AUTO_MAX_BLOCKS = 64
+STRATEGIES = ("postings", "tiles")
 
 
 def validate_threshold(t: float) -> float:
@@ -44,23 +36,8 @@ def _qualifying(pairs: DataFrame, t: float) -> DataFrame:
     return pairs.where(F.round(F.col("similarity"), 9) >= F.lit(t))
 
 
-def term_join(weights: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Every pair sharing a term, scored by the equi-join on the term."""
-    gs = list(groups)
-    a = weights.select(*gs, "term", F.col("doc_id").alias("doc_a"), F.col("weight").alias("_wa"))
-    b = weights.select(*gs, "term", F.col("doc_id").alias("doc_b"), F.col("weight").alias("_wb"))
-    return (
-        a.join(b, [*gs, "term"])
-        .where(F.col("doc_a") < F.col("doc_b"))
-        .groupBy(*gs, "doc_a", "doc_b")
-        .agg(F.sum(F.col("_wa") * F.col("_wb")).alias("similarity"))
-    )
-
-
-def pairwise_cosine(weights: DataFrame, groups: Sequence[str] = (), strategy: str = "tiles") -> DataFrame:
+def pairwise_cosine(weights: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``groups, doc_a, doc_b, similarity`` for every pair with at least one common term."""
-    if strategy == "terms":
-        return term_join(weights, groups)
     return TL.tile_pairs(weights, 0.0, groups)
 
 
@@ -74,16 +51,12 @@ def mass_filter(pairs: DataFrame, mass: DataFrame, groups: Sequence[str] = ()) -
     return joined.where(~skip).select(*pairs.columns)
 
 
-def _weight_mass(weights: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return weights.groupBy(*groups, "doc_id").agg(F.sum("weight").alias("mass"))
-
-
 def similarity_join(
     weights: DataFrame,
     t: float = 0.7,
     groups: Sequence[str] = (),
     heuristic: bool = False,
-    strategy: str = "auto",
+    strategy: str = "postings",
 ) -> DataFrame:
     """``groups, doc_a, doc_b, similarity``: every pair with rounded similarity >= ``t``.
 
@@ -91,26 +64,15 @@ def similarity_join(
     applied as well.
     """
     t = validate_threshold(t)
-    if strategy not in (*STRATEGIES, "auto"):
-        raise ValueError(f"unknown strategy {strategy!r}; expected auto or one of {STRATEGIES}")
-    gs = list(groups)
-    blocks = None
-    if strategy == "auto":
-        blocks = TL.choose_blocks(weights, gs)
-        strategy = "tiles" if blocks <= AUTO_MAX_BLOCKS else "prefix"
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
     if strategy == "tiles":
-        return _qualifying(TL.tile_pairs(weights, t, gs, heuristic=heuristic, blocks=blocks), t)
-    if strategy == "prefix":
-        pairs = P.prefix_filtered_join(weights, t, gs)
-    else:
-        pairs = _qualifying(term_join(weights, gs), t)
-    if heuristic:
-        pairs = mass_filter(pairs, _weight_mass(weights, gs), gs)
-    return pairs
+        return _qualifying(TL.tile_pairs(weights, t, groups, heuristic=heuristic), t)
+    return posting_join(weights, t, groups, heuristic)
 
 
 def length_filtered_join(
-    weights: DataFrame, t: float = 0.7, groups: Sequence[str] = (), strategy: str = "auto"
+    weights: DataFrame, t: float = 0.7, groups: Sequence[str] = (), strategy: str = "postings"
 ) -> DataFrame:
     """Pairs of ``similarity_join`` whose weight masses are within a factor of two.
 
@@ -141,7 +103,7 @@ def threshold_sweep(
     thresholds: Sequence[float] = (0.3, 0.5, 0.7, 0.9),
     groups: Sequence[str] = (),
     heuristic: bool = False,
-    strategy: str = "auto",
+    strategy: str = "postings",
 ) -> DataFrame:
     """``groups, threshold, doc_a, doc_b, similarity``: pairs at every listed threshold.
 
@@ -157,6 +119,41 @@ def threshold_sweep(
     )
 
 
+def pair_counts(weights: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """``threshold, exact_pairs, heuristic_pairs``: pairs that reach each threshold, and those the length rule keeps.
+
+    No pair of documents is listed: two classes of equal vectors count with the
+    product of their sizes.
+    """
+    ts = sorted({validate_threshold(t) for t in thresholds})
+    found = similar_classes(weights, ts[0])
+    classes = found.members.where(F.col("doc_id") == F.col("first_id")).select("class_no", "class_size", "mass", "norm2")
+    apart = F.abs(F.col("_ma") - F.col("_mb")) >= F.greatest("_ma", "_mb") / F.lit(2.0)
+    across = (
+        found.pairs.join(classes.select("class_no", "class_size", "mass").toDF("class_a", "_na", "_ma"), "class_a")
+        .join(classes.select("class_no", "class_size", "mass").toDF("class_b", "_nb", "_mb"), "class_b")
+        .select("similarity", (F.col("_na") * F.col("_nb")).alias("n"), (~apart).alias("kept"))
+    )
+    inside = classes.where(F.col("class_size") > 1).select(
+        F.col("norm2").alias("similarity"),
+        F.expr("class_size * (class_size - 1) div 2").alias("n"),
+        F.lit(True).alias("kept"),
+    )
+
+    def total(t: float, rule: Column) -> Column:
+        return F.coalesce(F.sum(F.when((F.round("similarity", 9) >= F.lit(t)) & rule, F.col("n"))), F.lit(0))
+
+    rows = [
+        F.struct(
+            F.lit(t).alias("threshold"),
+            total(t, F.lit(True)).alias("exact_pairs"),
+            total(t, F.col("kept")).alias("heuristic_pairs"),
+        )
+        for t in ts
+    ]
+    return across.unionByName(inside).agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+
+
 def resolve_pair_ids(indexed_pairs: DataFrame, doc_index: DataFrame) -> DataFrame:
     """Replace ``idx_a, idx_b`` positions by document ids, ordered ``doc_a < doc_b``."""
     ia = doc_index.select(F.col("doc_idx").alias("idx_a"), F.col("doc_id").alias("_ida"))

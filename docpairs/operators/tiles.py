@@ -15,8 +15,8 @@ Only pairs that pass the threshold leave the tile, so the shuffle after the
 kernel carries results, not the quadratic candidate set. The input shuffle is
 ``B`` times the weights; the number of blocks grows with the number of
 documents so that a tile's result matrix stays within ``MAX_BLOCK_DOCS`` squared.
-Work is quadratic in the documents of a group: for very large corpora at high
-thresholds the prefix-filtered join is the better route.
+Work is quadratic in the documents of a group. This suits results that need every
+pair; joins at a threshold are the business of ``docpairs.operators.posting_join``.
 
 Modes:
 
@@ -26,8 +26,6 @@ Modes:
             similarity reaches that of its ``k``-th best (ties at the cut kept),
             in both directions; the global top ``k`` is a per-document window
             over the union of tiles.
-``counts``  per threshold, the number of pairs (and of pairs the length rule
-            keeps), summed over tiles by Spark.
 """
 
 from __future__ import annotations
@@ -196,23 +194,6 @@ def _topk_kernel(pdf, groups, k):
     return out
 
 
-def _counts_kernel(pdf, groups, thresholds):
-    diagonal, left, right, n_terms = _split(pdf, True)
-    sims = np.round(_products(left, right, n_terms), 9)
-    if diagonal:
-        sims = np.where(np.triu(np.ones_like(sims, dtype=bool), k=1), sims, 0.0)
-    keep = _length_rule(left.mass[:, None], right.mass[None, :])
-    exact, kept = [], []
-    for t in thresholds:
-        hit = sims >= t
-        exact.append(int(hit.sum()))
-        kept.append(int((hit & keep).sum()))
-    out = pd.DataFrame({"threshold": list(thresholds), "exact_pairs": exact, "heuristic_pairs": kept})
-    for g in groups:
-        out.insert(0, g, pdf[g].iat[0])
-    return out
-
-
 def choose_blocks(weights: DataFrame, groups: Sequence[str] = ()) -> int:
     """Number of document blocks: bounded tile memory and enough tiles for the cluster."""
     stats = (
@@ -286,21 +267,3 @@ def tile_top_k(weights: DataFrame, k: int, groups: Sequence[str] = (), blocks: i
         .groupBy(*gs, "_ti", "_tj")
         .applyInPandas(lambda pdf: _topk_kernel(pdf, gs, int(k)), schema)
     )
-
-
-def tile_counts(
-    weights: DataFrame, thresholds: Sequence[float], groups: Sequence[str] = (), blocks: int | None = None
-) -> DataFrame:
-    """``groups, threshold, exact_pairs, heuristic_pairs`` summed over tiles."""
-    blocks = blocks or choose_blocks(weights, groups)
-    gs = list(groups)
-    ts = [float(t) for t in thresholds]
-    schema = _schema(gs, weights, "threshold double, exact_pairs long, heuristic_pairs long")
-    per_tile = (
-        _tiled(weights, gs, blocks, True)
-        .groupBy(*gs, "_ti", "_tj")
-        .applyInPandas(lambda pdf: _counts_kernel(pdf, gs, ts), schema)
-    )
-    return per_tile.groupBy(*gs, "threshold").agg(
-        F.sum("exact_pairs").alias("exact_pairs"), F.sum("heuristic_pairs").alias("heuristic_pairs")
-    )

@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docpairs.operators import corpus as K
-from docpairs.operators import prefix as PX
 from docpairs.operators import similarity as S
 from docpairs.operators import vectors as V
 from docpairs.operators.cleaning import clean_documents
 from docpairs.plans.corpus_vectors import MIN_WORDS, input_fingerprint, read_inputs
-from docpairs.session import cut_lineage, require_checkpoint_dir
+from docpairs.session import cut_lineage, require_checkpoint_dir, stored
 from docpairs.sources import pair_files as PF
 from docpairs.sources.feed import current_corpus
 from docpairs.sources.tables import complete_version, is_complete, materialize_stage, params_path, publish, publish_cells
@@ -72,6 +71,7 @@ class SampleStages:
     cleaned: DataFrame
     weights: DataFrame
     fit_times: DataFrame
+    weight_paths: list[str]
 
 
 def prepare_samples(spark: SparkSession, folder: str, k: int = SAMPLE_K, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -121,13 +121,13 @@ def vectorize_samples_stages(
             elapsed = time.time() - start
             record = spark.createDataFrame([(name, elapsed)], "sample_name string, tfidf_time double")
             materialize_stage(spark, root, "fit_times", params, lambda record=record: record)
-    stored = {
+    paths = {
         stage: [complete_version(spark, params_path(root, stage, {"k": k, "seed": seed, "sample": n})) for n in K.SAMPLE_NAMES]
         for stage in ("weights", "fit_times")
     }
-    weights = spark.read.parquet(*stored["weights"])
-    fit_times = spark.read.parquet(*stored["fit_times"])
-    return SampleStages(samples, cleaned, weights.select("sample_name", "doc_id", "term", "weight"), fit_times)
+    weights = spark.read.parquet(*paths["weights"])
+    fit_times = spark.read.parquet(*paths["fit_times"])
+    return SampleStages(samples, cleaned, weights.select("sample_name", "doc_id", "term", "weight"), fit_times, paths["weights"])
 
 
 def vectorize_samples(spark: SparkSession, folder: str, k: int = SAMPLE_K, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -388,10 +388,10 @@ def prefix_filter_sweep_store(
 ) -> str:
     """Run the prefix-filtered join for every partition setting; return the store root.
 
-    The prefix index of all three samples (grouped by sample) is built once at
-    the lowest threshold, whose postings are a superset of those of higher
-    thresholds. For each (executors, slices) setting the candidate generation
-    and verification then run with ``executors * slices`` shuffle partitions.
+    For each (executors, slices) setting all samples are joined once, at the
+    lowest threshold, in ``executors * slices`` shuffle partitions; the time of
+    that join is the ``exec_time`` of all the setting's cells. The setting applies
+    to a session of its own and leaves the caller's as it is.
     Each setting's pairs are stored, a pair file is written per sample,
     threshold, heuristic and executor label (the first setting of a label
     writes it), and one run record per cell.
@@ -402,55 +402,52 @@ def prefix_filter_sweep_store(
     ts = sorted(float(t) for t in thresholds)
     groups = ["sample_name"]
     mass = stages.weights.groupBy("sample_name", "doc_id").agg(F.sum("weight").alias("mass"))
-    index = None
-    original = spark.conf.get("spark.sql.shuffle.partitions")
     cells = [(s_, t, h) for s_ in K.SAMPLE_NAMES for t in ts for h in (False, True)]
-    try:
-        for n_exec in executor_labels:
-            for n_slices in slice_counts:
-                setting = f"/setting=e{n_exec}s{n_slices}"
-                if is_complete(spark, f"{root}/settings{setting}"):
-                    continue
-                if index is None:
-                    index = PX.prefix_index(stages.weights, ts[0], groups)
-                spark.conf.set("spark.sql.shuffle.partitions", str(int(n_exec) * int(n_slices)))
-                start = time.time()
-                scored = cut_lineage(PX.join_with_index(index, ts[0], groups))
-                kept = S.mass_filter(scored, mass, groups)
-                exec_time = time.time() - start
-                both = _label(scored, ts).withColumn("heuristic", F.lit(False)).unionByName(
-                    _label(kept, ts).withColumn("heuristic", F.lit(True))
-                )
-                pairs_path = f"{root}/pairs{setting}"
-                publish(spark, pairs_path, lambda staging, df=both: df.write.parquet(staging))
-                stored = spark.read.parquet(pairs_path)
-                PF.write_pair_cells(
-                    stored,
-                    ["sample_name", "threshold", "heuristic"],
-                    cells,
-                    lambda c, n_exec=n_exec: PF.pair_file_path(
-                        f"{root}/mr_result", c[0], c[1], c[2], name=f"{n_exec}_workers"
-                    ),
-                )
-                counts = {
-                    (r["sample_name"], r["threshold"], r["heuristic"]): r["n"]
-                    for r in stored.groupBy("sample_name", "threshold", "heuristic")
-                    .agg(F.count(F.lit(1)).alias("n"))
-                    .collect()
-                }
-                rows = []
-                for sample, t, heuristic in cells:
-                    tf = float(fit.get(sample, 0.0))
-                    rows.append(
-                        (
-                            "mapreduce", sample, t, heuristic, int(counts.get((sample, t, heuristic), 0)), tf,
-                            None, None, float(exec_time), tf + float(exec_time), int(n_slices), int(n_exec),
-                        )
+    for n_exec in executor_labels:
+        for n_slices in slice_counts:
+            setting = f"/setting=e{n_exec}s{n_slices}"
+            if is_complete(spark, f"{root}/settings{setting}"):
+                continue
+            session = spark.newSession()
+            session.conf.set("spark.sql.shuffle.partitions", str(int(n_exec) * int(n_slices)))
+            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            weights = session.read.schema(stages.weights.schema).parquet(*stages.weight_paths)
+            start = time.time()
+            found = stored(S.similarity_join(weights, ts[0], groups), "sweep_pairs")
+            exec_time = time.time() - start
+            scored = spark.read.schema(found.schema).parquet(*found.inputFiles())
+            kept = S.mass_filter(scored, mass, groups)
+            both = _label(scored, ts).withColumn("heuristic", F.lit(False)).unionByName(
+                _label(kept, ts).withColumn("heuristic", F.lit(True))
+            )
+            pairs_path = f"{root}/pairs{setting}"
+            publish(spark, pairs_path, lambda staging, df=both: df.write.parquet(staging))
+            pairs = spark.read.parquet(pairs_path)
+            PF.write_pair_cells(
+                pairs,
+                ["sample_name", "threshold", "heuristic"],
+                cells,
+                lambda c, n_exec=n_exec: PF.pair_file_path(
+                    f"{root}/mr_result", c[0], c[1], c[2], name=f"{n_exec}_workers"
+                ),
+            )
+            counts = {
+                (r["sample_name"], r["threshold"], r["heuristic"]): r["n"]
+                for r in pairs.groupBy("sample_name", "threshold", "heuristic")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .collect()
+            }
+            rows = []
+            for sample, t, heuristic in cells:
+                tf = float(fit.get(sample, 0.0))
+                rows.append(
+                    (
+                        "mapreduce", sample, t, heuristic, int(counts.get((sample, t, heuristic), 0)), tf,
+                        None, None, float(exec_time), tf + float(exec_time), int(n_slices), int(n_exec),
                     )
-                record = spark.createDataFrame(rows, RUN_SCHEMA)
-                publish(spark, f"{root}/settings{setting}", lambda staging, df=record: df.write.parquet(staging))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", original)
+                )
+            record = spark.createDataFrame(rows, RUN_SCHEMA)
+            publish(spark, f"{root}/settings{setting}", lambda staging, df=record: df.write.parquet(staging))
     _mark_complete(spark, root)
     return root
 

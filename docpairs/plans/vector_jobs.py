@@ -16,9 +16,9 @@ from docpairs.operators import neighbours as NB
 from docpairs.operators import prefix as P
 from docpairs.operators import retrieval as R
 from docpairs.operators import similarity as S
-from docpairs.operators import tiles as TL
 from docpairs.operators import vectors as V
 from docpairs.operators.corpus import word_counts
+from docpairs.operators.posting_join import similarity_links
 from docpairs.plans.corpus_vectors import MIN_WORDS, cleaned_eligible, current, eligible_weights, read_inputs
 from docpairs.session import cut_lineage, scratch_path
 from docpairs.sources import feed as FD
@@ -96,16 +96,16 @@ def score_pairs(spark: SparkSession, folder: str, t: float = 0.7) -> DataFrame:
     return S.score_pairs(P.candidate_pairs(weights, t), weights)
 
 
-def similarity_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "auto") -> DataFrame:
+def similarity_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "postings") -> DataFrame:
     return S.similarity_join(_model(spark, folder)[1], t, strategy=strategy)
 
 
-def length_filtered_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "auto") -> DataFrame:
+def length_filtered_join(spark: SparkSession, folder: str, t: float = 0.7, strategy: str = "postings") -> DataFrame:
     return S.length_filtered_join(_model(spark, folder)[1], t, strategy=strategy)
 
 
 def prefix_filtered_join(spark: SparkSession, folder: str, t: float = 0.7, heuristic: bool = False) -> DataFrame:
-    return S.similarity_join(_model(spark, folder)[1], t, heuristic=heuristic, strategy="prefix")
+    return S.similarity_join(_model(spark, folder)[1], t, heuristic=heuristic, strategy="postings")
 
 
 def threshold_sweep(
@@ -116,7 +116,7 @@ def threshold_sweep(
 
 def length_heuristic_loss(spark: SparkSession, folder: str, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Per threshold: exact pairs, pairs kept by the length rule, and pairs lost."""
-    counts = TL.tile_counts(_model(spark, folder)[1], thresholds)
+    counts = S.pair_counts(_model(spark, folder)[1], thresholds)
     return counts.select(
         "threshold",
         F.col("exact_pairs").cast("long"),
@@ -132,13 +132,13 @@ def top_k_similar_documents(spark: SparkSession, folder: str, k: int = 10) -> Da
 
 
 def near_duplicate_clusters(spark: SparkSession, folder: str, t: float = 0.9) -> DataFrame:
-    return NB.near_duplicate_clusters(S.similarity_join(_model(spark, folder)[1], t))
+    return NB.near_duplicate_clusters(similarity_links(_model(spark, folder)[1], S.validate_threshold(t)))
 
 
 def deduplicated_corpus(spark: SparkSession, folder: str, t: float = 0.9) -> DataFrame:
     """Write and return the eligible corpus with one representative per near-duplicate cluster."""
     cleaned, weights = _model(spark, folder)
-    clusters = NB.near_duplicate_clusters(S.similarity_join(weights, t))
+    clusters = NB.near_duplicate_clusters(similarity_links(weights, S.validate_threshold(t)))
     kept = NB.deduplicate(cleaned, clusters)
     return write_table(kept, scratch_path(spark, "deduplicated_corpus"), key="doc_id")
 
@@ -184,8 +184,8 @@ def approx_length_quantiles(spark: SparkSession, folder: str, qs: Sequence[float
 
 
 def approx_pair_count(spark: SparkSession, folder: str, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """Pairs per threshold counted inside the tiles, without listing any pair."""
-    counts = TL.tile_counts(_model(spark, folder)[1], thresholds)
+    """Pairs per threshold, counted between classes of equal vectors without listing them."""
+    counts = S.pair_counts(_model(spark, folder)[1], thresholds)
     return counts.select("threshold", F.col("exact_pairs").cast("double").alias("pairs_estimate"))
 
 
@@ -200,5 +200,5 @@ def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFram
 
 
 def approx_similarity_join(spark: SparkSession, folder: str, t: float = 0.7) -> DataFrame:
-    """Pairs reaching ``t``; served by the exact tiled join, so recall is 1."""
+    """Pairs reaching ``t``; served by the exact join, so recall is 1."""
     return S.similarity_join(_model(spark, folder)[1], t)

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from docpairs.operators import neighbours as NB
+from docpairs.operators import posting_join as PJ
 from docpairs.operators import similarity as S
 from docpairs.operators import tiles as TL
 
@@ -97,9 +99,9 @@ def test_raising_threshold_only_removes_pairs_and_heuristic_is_subset(spark, gen
         previous = exact
 
 
-def test_tile_counts_match_listing(spark, generated):
+def test_pair_counts_match_listing(spark, generated):
     rows, weights = generated
-    counts = {r.threshold: (r.exact_pairs, r.heuristic_pairs) for r in TL.tile_counts(weights, [0.3, 0.9]).collect()}
+    counts = {r.threshold: (r.exact_pairs, r.heuristic_pairs) for r in S.pair_counts(weights, [0.3, 0.9]).collect()}
     for t in (0.3, 0.9):
         assert counts[t] == (len(_brute(rows, t)), len(_brute(rows, t, heuristic=True)))
 
@@ -131,3 +133,27 @@ def test_connected_components(spark):
     )
     got = {r.doc_id: (r.cluster_id, r.cluster_size) for r in NB.near_duplicate_clusters(edges).collect()}
     assert got["e"] == ("a", 7) and got["m"] == ("a", 7) and got["y"] == ("x", 2)
+
+
+def test_no_key_pairs_more_rows_when_a_term_is_in_every_document(spark, monkeypatch):
+    monkeypatch.setattr(PJ, "PIECE_ROWS", 20)
+    docs = spark.range(400).select(F.lit("common").alias("term"), F.format_string("d%03d", "id").alias("doc_id"))
+    pairs = PJ.pairs_within(docs, ["term"], "doc_id", F.lit(400))
+    seen = {tuple(sorted((r.doc_id_a, r.doc_id_b))) for r in pairs.collect()}
+    assert len(seen) == pairs.count() == 400 * 399 // 2
+    # The join's keys: every piece meets every other one under a key of its own.
+    keyed = PJ.placed_pairs(docs, ["term"], "doc_id", F.lit(400)).groupBy("term", "_i", "_j").count()
+    assert keyed.agg(F.max("count")).first()[0] < 3 * 20**2
+
+
+def test_copies_are_joined_once_and_linked_without_all_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(PJ, "PIECE_ROWS", 7)
+    docs = {f"c{i:02d}": {"ab": 1.0, "cd": 2.0} for i in range(40)} | {"near": {"ab": 1.0, "cd": 2.1}, "far": {"ef": 1.0}}
+    rows = _weights_rows(docs)
+    weights = spark.createDataFrame(rows, "doc_id string, term string, weight double")
+    got = {(r.doc_a, r.doc_b): round(r.similarity, 6) for r in S.similarity_join(weights, 0.9).collect()}
+    assert got == _brute(rows, 0.9)
+    links = PJ.similarity_links(weights, 0.9)
+    assert links.count() == 40
+    clusters = {r.doc_id: (r.cluster_id, r.cluster_size) for r in NB.near_duplicate_clusters(links).collect()}
+    assert clusters == {d: ("c00", 41) for d in docs if d != "far"}

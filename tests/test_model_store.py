@@ -1,4 +1,4 @@
-"""The stored model is reused for unchanged inputs and rebuilt when they change; auto picks a strategy."""
+"""The stored model is reused for unchanged inputs and rebuilt when they change."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import functions as F
-
-from compare import diff, spark_rows
 from conftest import dataset
-from docpairs.operators import similarity as S
 from docpairs.plans import corpus_vectors as CV
 
 
@@ -32,16 +28,3 @@ def test_model_reused_until_an_input_changes(spark):
     rebuilt = CV.weights_of(spark, folder)
     docs = {r.doc_id for r in rebuilt.select("doc_id").distinct().collect()}
     assert docs <= {r.doc_id for r in half.select("doc_id").collect()}
-
-
-def test_auto_strategy_switches_to_prefix_for_many_blocks(spark, monkeypatch):
-    weights = CV.weights_of(spark, dataset("sf0.001"))
-    tiles = S.similarity_join(weights, 0.5, strategy="tiles")
-    monkeypatch.setattr(S, "AUTO_MAX_BLOCKS", 0)
-    called = []
-    original = S.P.prefix_filtered_join
-    monkeypatch.setattr(S.P, "prefix_filtered_join", lambda *a, **k: called.append(1) or original(*a, **k))
-    auto = S.similarity_join(weights, 0.5)
-    assert called
-    cols = ["doc_a", "doc_b", "similarity"]
-    assert diff(spark_rows(tiles, cols), spark_rows(auto.where(F.lit(True)), cols)) is None
