@@ -61,11 +61,33 @@ def placed_pairs(rows: DataFrame, keys: Sequence[str], item: str, size: Column)
     return a.join(b, [*keys, "_i", "_j"]).where(once)
 
 
+def pairs_with(marked: Column, rows: DataFrame, keys: Sequence[str], item: str, size: Column) -> DataFrame:
+    """``pairs_within``, but only pairs with a marked row; two unmarked rows never meet.
+
+    The marked row is the one ending in ``_a``; of two marked rows it is the smaller ``item``.
+    """
+    values = [c for c in rows.columns if c not in keys]
+    placed = (
+        rows.withColumn("_marked", marked)
+        .withColumn("_pieces", F.ceil(size / F.lit(PIECE_ROWS)).cast("int"))
+        .withColumn("_piece", F.pmod(F.xxhash64(item), F.col("_pieces")).cast("int"))
+    )
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    a = placed.where("_marked").select(
+        *keys, F.col("_piece").alias("_i"), every_piece.alias("_j"), *[F.col(c).alias(f"{c}_a") for c in values]
+    )
+    b = placed.select(
+        *keys, every_piece.alias("_i"), F.col("_piece").alias("_j"), "_marked", *[F.col(c).alias(f"{c}_b") for c in values]
+    )
+    once = ~F.col("_marked") | (F.col(f"{item}_a") < F.col(f"{item}_b"))
+    return a.join(b, [*keys, "_i", "_j"]).where(once).drop("_i", "_j", "_marked")
+
+
 @dataclass
 class SimilarClasses:
     """Classes of equal vectors and the pairs of classes that reach the threshold.
 
-    ``members``: ``groups, doc_id, class_no, class_size, first_id, norm2``;
+    ``members``: ``groups, doc_id, class_no, class_size, first_id, mass, norm2, new, class_new``;
     ``pairs``: ``groups, class_a, class_b, similarity``.
     """
 
@@ -73,23 +95,28 @@ class SimilarClasses:
     pairs: DataFrame
 
 
-def _members(weights: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _members(weights: DataFrame, groups: Sequence[str], new: DataFrame | None) -> DataFrame:
     # Copies may differ in the last bits of a weight, which rounding removes.
     entry = [F.col("term"), F.round("weight", 12)]
-    docs = stored(
+    digests = (
         weights.groupBy(*groups, "doc_id").agg(
             F.bit_xor(F.xxhash64(*entry)).alias("_h1"),
             F.bit_xor(F.xxhash64(F.lit("second"), *entry)).alias("_h2"),
             F.count(F.lit(1)).alias("_terms"),
             F.sum("weight").alias("mass"),
             F.sum(F.col("weight") * F.col("weight")).alias("norm2"),
-        ),
-        "vector_digests",
+        )
     )
+    if new is None:
+        digests = digests.withColumn("new", F.lit(True))
+    else:
+        marks = new.select("doc_id").distinct().withColumn("_new", F.lit(True))
+        digests = digests.join(marks, "doc_id", "left").withColumn("new", F.col("_new").isNotNull()).drop("_new")
+    docs = stored(digests, "vector_digests")
     same = [*groups, "_h1", "_h2", "_terms"]
     classes = stored(
         docs.groupBy(*same)
-        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("class_size"))
+        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("class_size"), F.max("new").alias("class_new"))
         .withColumn("class_no", F.monotonically_increasing_id()),
         "vector_classes",
     )
@@ -97,11 +124,18 @@ def _members(weights: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def similar_classes(
-    weights: DataFrame, t: float, groups: Sequence[str] = (), heuristic: bool = False
+    weights: DataFrame,
+    t: float,
+    groups: Sequence[str] = (),
+    heuristic: bool = False,
+    new: DataFrame | None = None,
 ) -> SimilarClasses:
-    """The join at ``t`` between classes of equal vectors; ``heuristic`` adds the length rule."""
+    """The join at ``t`` between classes of equal vectors; ``heuristic`` adds the length rule.
+
+    With ``new`` (``doc_id``), classes without a new document are not compared with each other.
+    """
     gs = list(groups)
-    members = _members(weights, gs)
+    members = _members(weights, gs, new)
     firsts = members.where(F.col("doc_id") == F.col("first_id"))
     terms = stored(
         weights.groupBy(*gs, "term")
@@ -119,17 +153,18 @@ def similar_classes(
         F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(passed)),
     )
     vectors = stored(
-        weights.join(firsts.select(*gs, "doc_id", "class_no"), [*gs, "doc_id"])
+        weights.join(firsts.select(*gs, "doc_id", "class_no", "class_new"), [*gs, "doc_id"])
         .join(terms, [*gs, "term"])
-        .select(*gs, "class_no", "term_no", "df", "weight", (reach >= F.lit(UNPOSTED_SHARE * t - SLACK)).alias("posted")),
+        .withColumn("posted", reach >= F.lit(UNPOSTED_SHARE * t - SLACK))
+        .select(*gs, "class_no", "class_new", "term_no", "df", "weight", "posted"),
         "posted_vectors",
     )
-    met = pairs_within(
-        vectors.where("posted").select(*gs, "term_no", "class_no", "weight", "df"),
-        [*gs, "term_no"],
-        "class_no",
-        F.col("df"),
-    )
+    posted = vectors.where("posted").select(*gs, "term_no", "class_no", "weight", "df", "class_new")
+    term = [*gs, "term_no"]
+    if new is None:
+        met = pairs_within(posted.drop("class_new"), term, "class_no", F.col("df"))
+    else:
+        met = pairs_with(F.col("class_new"), posted, term, "class_no", F.col("df"))
     likely = (
         met.groupBy(
             *gs,
@@ -197,3 +232,34 @@ def similarity_links(weights: DataFrame, t: float) -> DataFrame:
     )
     copies = found.members.where((F.col("doc_id") != F.col("first_id")) & (F.round("norm2", 9) >= F.lit(t)))
     return across.unionByName(copies.select(F.col("first_id").alias("doc_a"), F.col("doc_id").alias("doc_b")))
+
+
+def new_document_matches(weights: DataFrame, new: DataFrame, t: float) -> DataFrame:
+    """``new_doc, match_doc, match_is_new, similarity``: every pair at ``t`` with a document of ``new``.
+
+    Two new documents that match give two rows. Old documents are not compared
+    with each other.
+    """
+    found = similar_classes(weights, t, new=new)
+    ids = found.members.select("class_no", "doc_id", "new")
+    both_ways = found.pairs.unionByName(
+        found.pairs.select(F.col("class_b").alias("class_a"), F.col("class_a").alias("class_b"), "similarity")
+    )
+    across = (
+        both_ways.join(ids.where("new").select(F.col("class_no").alias("class_a"), F.col("doc_id").alias("new_doc")), "class_a")
+        .join(ids.toDF("class_b", "match_doc", "match_is_new"), "class_b")
+        .select("new_doc", "match_doc", "match_is_new", "similarity")
+    )
+    copies = found.members.where((F.col("class_size") > 1) & F.col("class_new") & (F.round("norm2", 9) >= F.lit(t)))
+    inside = pairs_with(
+        F.col("new"), copies.select("class_no", "doc_id", "new", "norm2", "class_size"), ["class_no"], "doc_id", F.col("class_size")
+    )
+    one_way = inside.select(
+        F.col("doc_id_a").alias("new_doc"), F.col("doc_id_b").alias("match_doc"), F.col("new_b").alias("match_is_new"),
+        F.col("norm2_a").alias("similarity"),
+    )
+    other_way = inside.where("new_b").select(
+        F.col("doc_id_b").alias("new_doc"), F.col("doc_id_a").alias("match_doc"), F.lit(True).alias("match_is_new"),
+        F.col("norm2_a").alias("similarity"),
+    )
+    return across.unionByName(one_way).unionByName(other_way)

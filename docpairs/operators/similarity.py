@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docpairs.operators import tiles as TL
@@ -119,6 +119,22 @@ def threshold_sweep(
     )
 
 
+def shared_terms(pairs: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
+    """``doc_a, doc_b, term, term_position, contribution``: the ``k`` terms that add most to each pair's similarity."""
+    a = weights.select(F.col("doc_id").alias("doc_a"), "term", F.col("weight").alias("_wa"))
+    b = weights.select(F.col("doc_id").alias("doc_b"), "term", F.col("weight").alias("_wb"))
+    best_first = Window.partitionBy("doc_a", "doc_b").orderBy(F.round("contribution", 9).desc(), F.col("term").asc())
+    return (
+        pairs.select("doc_a", "doc_b")
+        .join(a, "doc_a")
+        .join(b, ["doc_b", "term"])
+        .withColumn("contribution", F.col("_wa") * F.col("_wb"))
+        .withColumn("term_position", F.row_number().over(best_first))
+        .where(F.col("term_position") <= F.lit(int(k)))
+        .select("doc_a", "doc_b", "term", "term_position", "contribution")
+    )
+
+
 def pair_counts(weights: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """``threshold, exact_pairs, heuristic_pairs``: pairs that reach each threshold, and those the length rule keeps.
 
