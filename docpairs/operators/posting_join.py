@@ -123,17 +123,21 @@ def _members(weights: DataFrame, groups: Sequence[str], new: DataFrame | None) -
     return docs.join(classes, same).drop("_h1", "_h2", "_terms")
 
 
-def similar_classes(
-    weights: DataFrame,
-    t: float,
-    groups: Sequence[str] = (),
-    heuristic: bool = False,
-    new: DataFrame | None = None,
-) -> SimilarClasses:
-    """The join at ``t`` between classes of equal vectors; ``heuristic`` adds the length rule.
+@dataclass
+class PostingIndex:
+    """What the join reads: the ``members`` of classes, and the classes' ``vectors`` with their posted terms.
 
-    With ``new`` (``doc_id``), classes without a new document are not compared with each other.
+    An index built at one threshold also serves higher ones.
     """
+
+    members: DataFrame
+    vectors: DataFrame
+
+
+def posting_index(
+    weights: DataFrame, t: float, groups: Sequence[str] = (), new: DataFrame | None = None
+) -> PostingIndex:
+    """The index of ``weights`` for joins at ``t``; ``new`` marks documents as in ``similar_classes``."""
     gs = list(groups)
     members = _members(weights, gs, new)
     firsts = members.where(F.col("doc_id") == F.col("first_id"))
@@ -159,9 +163,33 @@ def similar_classes(
         .select(*gs, "class_no", "class_new", "term_no", "df", "weight", "posted"),
         "posted_vectors",
     )
+    return PostingIndex(members, vectors)
+
+
+def similar_classes(
+    weights: DataFrame,
+    t: float,
+    groups: Sequence[str] = (),
+    heuristic: bool = False,
+    new: DataFrame | None = None,
+) -> SimilarClasses:
+    """The join at ``t`` between classes of equal vectors; ``heuristic`` adds the length rule.
+
+    With ``new`` (``doc_id``), classes without a new document are not compared with each other.
+    """
+    return join_index(posting_index(weights, t, groups, new), t, groups, heuristic, only_new=new is not None)
+
+
+def join_index(
+    index: PostingIndex, t: float, groups: Sequence[str] = (), heuristic: bool = False, only_new: bool = False
+) -> SimilarClasses:
+    """``similar_classes`` from an index."""
+    gs = list(groups)
+    members, vectors = index.members, index.vectors
+    firsts = members.where(F.col("doc_id") == F.col("first_id"))
     posted = vectors.where("posted").select(*gs, "term_no", "class_no", "weight", "df", "class_new")
     term = [*gs, "term_no"]
-    if new is None:
+    if not only_new:
         met = pairs_within(posted.drop("class_new"), term, "class_no", F.col("df"))
     else:
         met = pairs_with(F.col("class_new"), posted, term, "class_no", F.col("df"))
@@ -195,8 +223,12 @@ def similar_classes(
 
 def posting_join(weights: DataFrame, t: float, groups: Sequence[str] = (), heuristic: bool = False) -> DataFrame:
     """``groups, doc_a, doc_b, similarity`` for every pair of documents that reaches ``t``."""
+    return document_pairs(similar_classes(weights, t, groups, heuristic), t, groups)
+
+
+def document_pairs(found: SimilarClasses, t: float, groups: Sequence[str] = ()) -> DataFrame:
+    """``groups, doc_a, doc_b, similarity``: the pairs of documents behind pairs of classes, and the copies' pairs."""
     gs = list(groups)
-    found = similar_classes(weights, t, gs, heuristic)
     ids = found.members.select(*gs, "class_no", "doc_id")
     across = (
         found.pairs.join(ids.withColumnsRenamed({"class_no": "class_a", "doc_id": "doc_id_a"}), [*gs, "class_a"])

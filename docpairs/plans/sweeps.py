@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docpairs.operators import corpus as K
+from docpairs.operators import posting_join as PJ
 from docpairs.operators import similarity as S
 from docpairs.operators import vectors as V
 from docpairs.operators.cleaning import clean_documents
@@ -71,7 +72,6 @@ class SampleStages:
     cleaned: DataFrame
     weights: DataFrame
     fit_times: DataFrame
-    weight_paths: list[str]
 
 
 def prepare_samples(spark: SparkSession, folder: str, k: int = SAMPLE_K, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -127,7 +127,7 @@ def vectorize_samples_stages(
     }
     weights = spark.read.parquet(*paths["weights"])
     fit_times = spark.read.parquet(*paths["fit_times"])
-    return SampleStages(samples, cleaned, weights.select("sample_name", "doc_id", "term", "weight"), fit_times, paths["weights"])
+    return SampleStages(samples, cleaned, weights.select("sample_name", "doc_id", "term", "weight"), fit_times)
 
 
 def vectorize_samples(spark: SparkSession, folder: str, k: int = SAMPLE_K, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -388,8 +388,8 @@ def prefix_filter_sweep_store(
 ) -> str:
     """Run the prefix-filtered join for every partition setting; return the store root.
 
-    For each (executors, slices) setting all samples are joined once, at the
-    lowest threshold, in ``executors * slices`` shuffle partitions; the time of
+    All samples are indexed once. For each (executors, slices) setting they are
+    then joined once, at the lowest threshold, in ``executors * slices`` shuffle partitions; the time of
     that join is the ``exec_time`` of all the setting's cells. The setting applies
     to a session of its own and leaves the caller's as it is.
     Each setting's pairs are stored, a pair file is written per sample,
@@ -402,6 +402,7 @@ def prefix_filter_sweep_store(
     ts = sorted(float(t) for t in thresholds)
     groups = ["sample_name"]
     mass = stages.weights.groupBy("sample_name", "doc_id").agg(F.sum("weight").alias("mass"))
+    tables = None
     cells = [(s_, t, h) for s_ in K.SAMPLE_NAMES for t in ts for h in (False, True)]
     for n_exec in executor_labels:
         for n_slices in slice_counts:
@@ -410,10 +411,12 @@ def prefix_filter_sweep_store(
                 continue
             session = spark.newSession()
             session.conf.set("spark.sql.shuffle.partitions", str(int(n_exec) * int(n_slices)))
-            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-            weights = session.read.schema(stages.weights.schema).parquet(*stages.weight_paths)
+            if tables is None:
+                index = PJ.posting_index(stages.weights, ts[0], groups)
+                tables = [stored(index.members, "class_members"), index.vectors]
+            moved = PJ.PostingIndex(*[session.read.schema(d.schema).parquet(*d.inputFiles()) for d in tables])
             start = time.time()
-            found = stored(S.similarity_join(weights, ts[0], groups), "sweep_pairs")
+            found = stored(PJ.document_pairs(PJ.join_index(moved, ts[0], groups), ts[0], groups), "sweep_pairs")
             exec_time = time.time() - start
             scored = spark.read.schema(found.schema).parquet(*found.inputFiles())
             kept = S.mass_filter(scored, mass, groups)
