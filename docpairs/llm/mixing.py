@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ BLOCK_DOCS = 1_024  # expected documents of a block, for sources of tiny documen
 MAX_BLOCKS = 1 << 22  # blocks grow with the corpus so that their number stays bounded
 SHARD_BLOCKS = 64  # expected blocks of an output shard
 SPREAD_EVERY = 8  # levels of the tree between two repartitions of its nodes
+NEAR_TARGET = 0.001  # share of its target that a source may miss while documents that fit are left
+TURN = "struct<round: int, key: bigint, block: bigint>"  # a block's place in the order of its source
 
 
 def word_count(text: Column) -> Column:
@@ -182,9 +185,10 @@ def plan_mixture(
 
     Whole blocks are taken until a source reaches its target. The block at the
     edge is taken in part, document by document in permuted order while they
-    fit, so what a source misses is less than its smallest untaken document
-    there. Null sources are one source, null sizes are 0, repeated rows are
-    documents of their own.
+    fit. The room that is left then goes to the documents of the next blocks that
+    fit into it, until the source is within ``NEAR_TARGET`` of its target or has no
+    fitting document left. Null sources are one source, null sizes are 0, repeated
+    rows are documents of their own.
     """
     size = word_count(F.col("text")) if size is None else F.coalesce(size, F.lit(0)).cast("bigint")
     rows = stored(
@@ -213,19 +217,53 @@ def plan_mixture(
     dealt = dealt.select(
         "item", "size", "source_no", F.pmod(F.xxhash64("item", F.lit(seed)), F.col("n_blocks")).alias("block")
     )
-    blocks = dealt.groupBy("source_no", "block").agg(F.sum("size").alias("words")).where(F.col("words") > 0)
 
     # Every pass takes each block once, in an order of its own, until the target is reached.
-    in_order = Window.partitionBy("source_no").orderBy("round", F.xxhash64(F.lit(seed), "round", "block"), "block")
-    draws = stored(
-        blocks.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-        .join(sources.select("source_no", "target"), "source_no")
-        .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
-        .withColumn("draw", (F.row_number().over(in_order) - 1).cast("bigint"))
-        .where(F.col("before") < F.col("target"))
-        .withColumn("room", F.col("target") - F.col("before")),
-        "mixture-draws",
+    turn = F.struct("round", F.xxhash64(F.lit(seed), "round", "block").alias("key"), "block")
+    in_order = Window.partitionBy("source_no").orderBy("turn")
+    candidates = F.sort_array(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "item", "turn.round").alias("key"), "item", "size")))
+    fitting = F.aggregate(
+        candidates,
+        F.struct(F.first("room").alias("room"), F.array().cast("array<bigint>").alias("items")),
+        lambda a, d: F.when(
+            d["size"] <= a["room"],
+            F.struct((a["room"] - d["size"]).alias("room"), F.concat(a["items"], F.array(d["item"])).alias("items")),
+        ).otherwise(a),
     )
+    # What the edge leaves open is filled from the blocks after it. Documents passed over are larger than that room.
+    taken, edges = [], []
+    unfilled = sources.select("source_no", F.col("target").alias("open"), F.lit(None).cast(TURN).alias("after"))
+    enough = sources.select("source_no", (F.col("target") * NEAR_TARGET).alias("enough"))
+    while not unfilled.isEmpty():
+        fits = dealt.join(unfilled, "source_no").where((F.col("size") > 0) & (F.col("size") <= F.col("open")))
+        draws = stored(
+            fits.groupBy("source_no", "block", "open", "after")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+            .withColumn("turn", turn)
+            .where(F.col("after").isNull() | (F.col("turn") > F.col("after")))
+            .withColumn("room", F.col("open") - F.sum("words").over(in_order) + F.col("words"))
+            .where(F.col("room") > 0)
+            .select("source_no", "block", "turn", "open", "room", (F.col("words") <= F.col("room")).alias("whole")),
+            "mixture-draws",
+        )
+        edge = stored(
+            dealt.join(draws.where(~F.col("whole")), ["source_no", "block"])
+            .where((F.col("size") > 0) & (F.col("size") <= F.col("open")))
+            .groupBy("source_no", "turn")
+            .agg(fitting.alias("filled"))
+            .select("source_no", "turn", "filled.*"),
+            "mixture-edges",
+        )
+        taken.append(draws)
+        edges.append(edge)
+        unfilled = (
+            edge.join(enough, "source_no")
+            .where(F.col("room") > F.col("enough"))
+            .select("source_no", F.col("room").alias("open"), F.col("turn").alias("after"))
+        )
+    draws = reduce(DataFrame.unionByName, taken).withColumn("draw", (F.row_number().over(in_order) - 1).cast("bigint"))
+    draws = stored(draws, "mixture-order")
     n_draws = draws.count()
     quotas = draws.groupBy("source_no").agg(F.count(F.lit(1)).alias("quota"))
     shards = shard_quotas(quotas, max(1, math.ceil(n_draws / SHARD_BLOCKS)), seed)
@@ -236,25 +274,17 @@ def plan_mixture(
     shard_of = runs.select(
         "source_no", "shard", F.explode(F.sequence("start", F.col("start") + F.col("quota") - 1)).alias("draw")
     )
-    placed = draws.join(shard_of, ["source_no", "draw"]).select("source_no", "block", "round", "shard", "words", "room")
+    placed = draws.join(shard_of, ["source_no", "draw"]).select("source_no", "block", "turn", "shard", "open", "whole")
 
-    members = dealt.where(F.col("size") > 0).join(placed, ["source_no", "block"])
-    whole = members.where(F.col("words") <= F.col("room")).select("item", "round", "shard")
-    candidates = F.sort_array(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "item", "round").alias("key"), "item", "size")))
-    fitting = F.aggregate(
-        candidates,
-        F.struct(F.first("room").alias("room"), F.array().cast("array<bigint>").alias("items")),
-        lambda a, d: F.when(
-            d["size"] <= a["room"],
-            F.struct((a["room"] - d["size"]).alias("room"), F.concat(a["items"], F.array(d["item"])).alias("items")),
-        ).otherwise(a),
-        lambda a: a["items"],
+    whole = (
+        dealt.join(placed.where("whole"), ["source_no", "block"])
+        .where((F.col("size") > 0) & (F.col("size") <= F.col("open")))
+        .select("item", "turn.round", "shard")
     )
     partly = (
-        members.where(F.col("words") > F.col("room"))
-        .groupBy("source_no", "block", "round", "shard")
-        .agg(fitting.alias("items"))
-        .select(F.explode("items").alias("item"), "round", "shard")
+        reduce(DataFrame.unionByName, edges)
+        .join(placed.where(~F.col("whole")).select("source_no", "turn", "shard"), ["source_no", "turn"])
+        .select(F.explode("items").alias("item"), "turn.round", "shard")
     )
     places = (
         whole.unionByName(partly)

@@ -63,6 +63,19 @@ def test_mixture_meets_targets(spark):
     assert mix(docs.where("false"), weights).count() == 0
 
 
+def test_room_left_by_a_huge_document_is_filled(spark):
+    """Each source has a document that often does not fit; the others can always make up for it."""
+    rng = random.Random(8)
+    rows = [(s, n) for s in "abcdefgh" for n in [60_000, *(rng.randint(1, 400) for _ in range(700))]]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, source string, n bigint")
+    planned = plan_mixture(docs, cycled_weights(docs, (1,)), share=0.45, size=F.col("n")).collect()
+    target, taken = {r.row.source: r.target for r in planned}, Counter()
+    for r in planned:
+        taken[r.row.source] += r.size * len(r.places)
+    for s in target:
+        assert 0 <= target[s] - taken[s] <= 0.001 * target[s], s
+
+
 def test_tree_keeps_quotas(spark):
     quotas = {1: 700, 2: 41, 3: 1, 4: 0, 5: 258}
     table = spark.createDataFrame(list(quotas.items()), "source_no int, quota bigint")
