@@ -6,8 +6,8 @@ one returns the packed pieces. ``run`` writes each stage's result as Parquet to
 the shared checkpoint folder and reads it back for the next.
 
 All stages work on empty tables and on documents with null or empty texts. Rows
-that repeat a ``doc_id`` pass the quality stage as they are; the two duplicate
-stages leave one of them.
+that repeat a ``doc_id`` or have none are documents of their own; the duplicate
+stages drop only rows with equal or nearly equal texts.
 """
 
 from __future__ import annotations

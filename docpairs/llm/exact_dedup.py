@@ -72,9 +72,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id has too.
+    """``docs`` with one row of every text: the one with the largest id.
 
-    Ids name documents: of rows with the same id one stays.
+    Only equal texts are dropped. Different texts stay, also when they share an
+    id or have none.
     """
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")), "keyed-texts")
+    keyed = rows.select(F.struct(F.col("row")[id_col].alias("id"), "item").alias("id"), F.col("row")[text_col].alias("text"))
+    kept = duplicate_groups(keyed, "id", "text").where("kept").select("id.item")
+    return rows.join(kept, "item", "left_semi").select("row.*")

@@ -202,14 +202,16 @@ def near_duplicates(prints: DataFrame, radius: int = 2) -> DataFrame:
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of every component: the one with the smallest id.
+    """``docs`` with one row of every component: the one with the smallest id, a null id being the largest.
 
-    Ids name documents: of rows with the same id one stays.
+    Only near duplicates are dropped. Other documents stay, also when they share
+    an id or have none.
     """
-    kept = (
-        near_duplicates(fingerprints(docs, shingle, id_col, text_col), radius)
-        .where(F.col("id").eqNullSafe(F.col("component_id")))
-        .select(F.col("id").alias("_kept"))
-        .distinct()
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")), "keyed-documents")
+    name = F.col("row")[id_col]
+    keyed = rows.select(
+        F.struct(name.isNull().alias("unnamed"), name.alias("id"), "item").alias("id"), F.col("row")[text_col].alias("text")
     )
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+    prints = fingerprints(keyed, shingle, "id", "text")
+    kept = near_duplicates(prints, radius).where(F.col("id") == F.col("component_id")).select("id.item")
+    return rows.join(kept, "item", "left_semi").select("row.*")

@@ -35,3 +35,10 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (0, "a")], "doc_id bigint, text string")
     assert [r.doc_id for r in drop_duplicates(docs).collect()] == [1]
     assert duplicate_groups(docs.where("false")).count() == 0
+
+
+def test_different_texts_with_one_id_stay(spark):
+    rows = [(1, "a"), (1, "b"), (None, "c"), (None, "d"), (None, "a"), (2, "b"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted(((r.text, r.doc_id) for r in drop_duplicates(docs).collect()))
+    assert kept == [("a", 1), ("b", 2), ("c", None), ("d", None)]

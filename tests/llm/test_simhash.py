@@ -72,3 +72,11 @@ def test_documents_with_odd_rows(spark):
     close = (simhash(text) ^ simhash(text + " more")).bit_count() <= 2
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["3", "4", "None", "2"] + ([] if close else ["9"]))
     assert drop_near_duplicates(docs.where("false")).count() == 0
+
+
+def test_different_texts_with_one_id_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (2, texts[1].upper())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = {r.text: r.doc_id for r in drop_near_duplicates(docs).collect()}
+    assert kept == {texts[0]: 1, texts[1]: 1, texts[2]: None, texts[3]: None}
