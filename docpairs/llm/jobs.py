@@ -67,17 +67,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: all documents in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Places the token pieces of ``docs`` in sequences; each piece carries a checksum of its ids."""
-    pieces = token_pieces(docs, document_encoder, SEQUENCE_TOKENS)
+    pieces = token_pieces(read_table(spark, folder, "documents"), document_encoder, SEQUENCE_TOKENS)
     return pack_pieces(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS
     )
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, piece, start, length, ids, sequence_id, offset``: the token ids of ``docs`` and their places in sequences."""
+    return pack_pieces(token_pieces(docs, document_encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, size, source_size, target, taken``: how many words of each document the mixture takes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
