@@ -50,7 +50,9 @@ def tokenizer_path(name: str) -> str:
 
 def document_encoder():
     """Encoder of the byte-level 50k vocabulary, with its end-of-text mark read as one token."""
-    return rank_file_encoder(tokenizer_path("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
+    return rank_file_encoder(
+        tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("byte_bpe_50k.json"), {"<|endoftext|>": 50256}
+    )
 
 
 def held_out(doc_id: Column) -> Column:

@@ -38,14 +38,32 @@ WELL_FILLED = 0.995  # sequences below this share are packed again across groups
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def rank_file_encoder(ranks_file: str, special: dict[str, int] | None = None) -> Callable[[str], np.ndarray]:
-    """An encoder for a byte-level rank file (one base64 token and its id per line)."""
+def rank_file_encoder(
+    ranks_file: str, tokenizer_file: str, special: dict[str, int] | None = None
+) -> Callable[[str], np.ndarray]:
+    """An encoder for a byte-level rank file (one base64 token and its id per line).
+
+    tiktoken cannot split texts with about a million spaces in a row. Those are
+    encoded by the slower tokenizers library with ``tokenizer_file``, the same
+    vocabulary in JSON.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special or {})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    tokenizer = None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal tokenizer
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            tokenizer = tokenizer or Tokenizer.from_file(tokenizer_file)
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
 
 
 def token_pieces(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from docpairs.llm.jobs import pack_documents, tokenizer_path
+from docpairs.llm.jobs import document_encoder, pack_documents, tokenizer_path
 
 
 def test_packed_documents_hold_their_tokens(spark):
@@ -17,3 +17,10 @@ def test_packed_documents_hold_their_tokens(spark):
         ids = np.concatenate([np.frombuffer(r.ids, dtype="<u4") for r in pieces]).tolist()
         assert ids == [*tokenizer.encode(text or "").ids, 0]
         assert all(len(r.ids) == 4 * r.length and r.sequence_id is not None for r in pieces)
+
+
+def test_a_million_spaces_are_encoded():
+    text = "before" + " " * 1_100_000 + "after"
+    encode = document_encoder()
+    assert encode(text).tolist() == Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode(text).ids
+    assert len(encode("after")) == 1
