@@ -9,7 +9,8 @@ draw, until each shard has its exact quota of every source. The shards then
 take consecutive, disjoint runs of each source's permuted blocks and order
 their documents locally.
 
-All draws are hashes of the seed and of stable keys, so reruns agree.
+All draws are hashes of the seed and of the rows' content, with a number among
+fully equal rows. So reruns agree, however the input is split and ordered.
 """
 
 from __future__ import annotations
@@ -197,6 +198,7 @@ def plan_mixture(
             F.col(source_col).alias("source"),
             size.alias("size"),
             F.monotonically_increasing_id().alias("item"),
+            F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"),
         ),
         "mixture-documents",
     )
@@ -211,30 +213,39 @@ def plan_mixture(
         ),
         "mixture-sources",
     )
-    dealt = rows.select("item", "source", "size").join(
+    dealt = rows.select("item", "source", "size", "digest").join(
         sources.select(F.col("source").alias("_s"), "source_no", "n_blocks"), F.col("source").eqNullSafe(F.col("_s"))
     )
-    dealt = dealt.select(
-        "item", "size", "source_no", F.pmod(F.xxhash64("item", F.lit(seed)), F.col("n_blocks")).alias("block")
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("item"))
+    dealt = stored(
+        dealt.withColumn("key", F.xxhash64("digest", copy)).select(
+            "item", "key", "size", "source_no", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("n_blocks")).alias("block")
+        ),
+        "mixture-blocks",
     )
 
     # Every pass takes each block once, in an order of its own, until the target is reached.
     turn = F.struct("round", F.xxhash64(F.lit(seed), "round", "block").alias("key"), "block")
     in_order = Window.partitionBy("source_no").orderBy("turn")
-    candidates = F.sort_array(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "item", "turn.round").alias("key"), "item", "size")))
+    candidates = F.sort_array(
+        F.collect_list(F.struct(F.xxhash64(F.lit(seed), "key", "turn.round").alias("order"), "key", "item", "size"))
+    )
     fitting = F.aggregate(
         candidates,
-        F.struct(F.first("room").alias("room"), F.array().cast("array<bigint>").alias("items")),
+        F.struct(F.first("room").alias("room"), F.array().cast("array<struct<item: bigint, key: bigint>>").alias("items")),
         lambda a, d: F.when(
             d["size"] <= a["room"],
-            F.struct((a["room"] - d["size"]).alias("room"), F.concat(a["items"], F.array(d["item"])).alias("items")),
+            F.struct(
+                (a["room"] - d["size"]).alias("room"),
+                F.concat(a["items"], F.array(F.struct(d["item"].alias("item"), d["key"].alias("key")))).alias("items"),
+            ),
         ).otherwise(a),
     )
     # What the edge leaves open is filled from the blocks after it. Documents passed over are larger than that room.
     taken, edges = [], []
     unfilled = sources.select("source_no", F.col("target").alias("open"), F.lit(None).cast(TURN).alias("after"))
     enough = sources.select("source_no", (F.col("target") * NEAR_TARGET).alias("enough"))
-    while not unfilled.isEmpty():
+    while not taken or not unfilled.isEmpty():
         fits = dealt.join(unfilled, "source_no").where((F.col("size") > 0) & (F.col("size") <= F.col("open")))
         draws = stored(
             fits.groupBy("source_no", "block", "open", "after")
@@ -279,16 +290,17 @@ def plan_mixture(
     whole = (
         dealt.join(placed.where("whole"), ["source_no", "block"])
         .where((F.col("size") > 0) & (F.col("size") <= F.col("open")))
-        .select("item", "turn.round", "shard")
+        .select("item", "key", "turn.round", "shard")
     )
     partly = (
         reduce(DataFrame.unionByName, edges)
         .join(placed.where(~F.col("whole")).select("source_no", "turn", "shard"), ["source_no", "turn"])
-        .select(F.explode("items").alias("item"), "turn.round", "shard")
+        .select(F.explode("items").alias("i"), "turn.round", "shard")
+        .select("i.item", "i.key", "round", "shard")
     )
     places = (
         whole.unionByName(partly)
-        .withColumn("position", F.xxhash64(F.lit(seed), "shard", "item", "round"))
+        .withColumn("position", F.xxhash64(F.lit(seed), "shard", "key", "round"))
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "position"))).alias("places"))
     )

@@ -76,6 +76,16 @@ def test_room_left_by_a_huge_document_is_filled(spark):
         assert 0 <= target[s] - taken[s] <= 0.001 * target[s], s
 
 
+def test_mixture_does_not_depend_on_the_layout(spark):
+    rows = [(i // 2 if i < 100 else i, "ab"[i % 2], i * 37 % 400) for i in range(1000)] + [(5000, "a", 50)] * 3
+    plans = []
+    for given, parts in ((rows, 2), (rows[::-1], 5)):
+        docs = spark.createDataFrame(given, "doc_id bigint, source string, n bigint").coalesce(parts)
+        planned = plan_mixture(docs, cycled_weights(docs, (3, 1)), share=0.6, size=F.col("n")).collect()
+        plans.append(sorted((*r.row, [tuple(p) for p in r.places]) for r in planned))
+    assert plans[0] == plans[1]
+
+
 def test_tree_keeps_quotas(spark):
     quotas = {1: 700, 2: 41, 3: 1, 4: 0, 5: 258}
     table = spark.createDataFrame(list(quotas.items()), "source_no int, quota bigint")
