@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from docpairs.llm.compression_quality import fit_quality, quality_score
 from docpairs.llm.exact_dedup import duplicate_groups
+from docpairs.llm.hard_negatives import hard_negatives
 from docpairs.llm.language_id import fit_languages, language
 from docpairs.llm.mixing import cycled_weights, plan_mixture, word_count
+from docpairs.llm.nearest import nearest_rows
 from docpairs.llm.packing import pack_pieces, rank_file_encoder, token_pieces
+from docpairs.llm.periodic_runs import periodic_runs
 from docpairs.llm.simhash import fingerprints, near_duplicates
 from docpairs.llm.url_rules import match_urls
 from docpairs.llm.winnowing import fingerprints as winnowing_fingerprints
@@ -31,6 +34,9 @@ MIX_SHARE = 1.5
 MIX_REPEATS = 2
 SHINGLE_WORDS = 3
 NEAR_BITS = 2
+VECTOR_STEPS = 256  # steps between 0 and 1 that vector components are rounded down to
+NEGATIVES_EVERY = 100
+NEAREST_EVERY = 50
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -160,3 +166,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         quality_score(F.col("text"), quality_model(spark, folder)).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``: 5 negatives for 5 positives.
+
+    Every hundredth id is an anchor; negatives score 80 to 100 percent of the positive.
+    """
+    return hard_negatives(vectors, F.col("vec_id") % NEGATIVES_EVERY == 0, scale=VECTOR_STEPS)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the longest one, and digests.
+
+    ``doc_id, n_runs, start, length, period, exponent_milli, runs_sha256,
+    collapsed_sha256``. The longest run is the first among equals, with the
+    shorter period if both start together. ``runs_sha256`` is taken over one line
+    ``start,length,period`` per run, ``collapsed_sha256`` over the words that stay
+    when every run is cut to its first period.
+    """
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("r"))
+    order = lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("start"), r["period"].alias("period"))
+    longest = F.array_min(F.transform("r.runs", order))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.select("doc_id", F.size("r.runs").cast("bigint").alias("n_runs"), longest.alias("longest"), "r.*").select(
+        "doc_id",
+        "n_runs",
+        "longest.start",
+        (-F.col("longest.l")).alias("length"),
+        "longest.period",
+        F.expr("1000 * -longest.l div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the 5 best other vectors for every fiftieth id."""
+    return nearest_rows(read_table(spark, folder, "embeddings"), F.col("vec_id") % NEAREST_EVERY == 0, scale=VECTOR_STEPS)
