@@ -106,9 +106,12 @@ def nearest_rows(
         .agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("reach"), F.max("square").alias("longest"), F.min("sure").alias("sure"))
         .collect()
     }
+    kind = vectors.schema[id_col].dataType.simpleString()
+    if not summaries:
+        return spark.createDataFrame([], f"query_id {kind}, rank int, `{id_col}` {kind}, score bigint")
     between = _distances(centres, centres)
     groups = group_cells(between, {c: r["n"] for c, r in summaries.items()}, QUERY_BLOCK)
-    group_of = spark.createDataFrame([(c, g) for g, cells in enumerate(groups) for c in cells], "cell int, group int")
+    group_of = F.create_map(*(F.lit(x) for g, cells in enumerate(groups) for c in cells for x in (c, g)))
     bounds = spark.createDataFrame(
         [
             (cell, g, [(float(between[cell, c] - summaries[c]["reach"]), summaries[c]["longest"], summaries[c]["sure"]) for c in cells])
@@ -124,7 +127,7 @@ def nearest_rows(
         return (lengths * (1 + SLACK) - apart * apart) / 2 + 1 >= cell["sure"]
 
     needed = placed.join(bounds, "cell").where(F.exists("cells", can_matter)).select("group", "item", "id", "vector")
-    asked = asking.join(F.broadcast(group_of), "cell").select("group", "item", F.col("id").alias("query_id"), "vector", "sure")
+    asked = asking.select(group_of[F.col("cell")].alias("group"), "item", F.col("id").alias("query_id"), "vector", "sure")
 
     def solve(queries: pa.Table, rows: pa.Table) -> pa.Table:
         rows = rows.take(pc.sort_indices(rows, sort_keys=[("id", "ascending"), ("item", "ascending")]))
@@ -145,7 +148,6 @@ def nearest_rows(
             names=["query", "query_id", "id", "item", "score"],
         )
 
-    kind = vectors.schema[id_col].dataType.simpleString()
     found = in_blocks(asked, needed, "group", solve, f"query bigint, query_id {kind}, id {kind}, item bigint, score bigint")
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"), "item")
     return (

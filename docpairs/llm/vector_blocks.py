@@ -112,27 +112,30 @@ def in_blocks(
 ) -> DataFrame:
     """Calls ``solve(queries, rows)`` so that every query meets every row with its ``key`` exactly once.
 
-    Both sides have a stored ``item`` that tells their rows apart. There are at most
-    a few hundred keys. A call gets about ``QUERY_BLOCK`` queries and ``ROW_BLOCK`` rows.
+    Both sides have a stored ``item`` that tells their rows apart. The keys are whole
+    numbers, at most a few hundred. A call gets about ``QUERY_BLOCK`` queries and ``ROW_BLOCK`` rows.
     """
 
-    def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
+    def blocks(side: DataFrame, size: int) -> dict[int, int]:
+        return {r[key]: -(-r["count"] // size) for r in side.groupBy(key).count().collect()}
 
-    sizes = blocks(queries, QUERY_BLOCK, "query_blocks").join(blocks(rows, ROW_BLOCK, "row_blocks"), key)
-    counted = sizes.collect()
-    sizes = queries.sparkSession.createDataFrame(counted, sizes.schema)
-    tasks = max(1, sum(r["query_blocks"] * r["row_blocks"] for r in counted))
+    query_blocks, row_blocks = blocks(queries, QUERY_BLOCK), blocks(rows, ROW_BLOCK)
+    shared = sorted(query_blocks.keys() & row_blocks.keys())
+    if not shared:
+        return queries.sparkSession.createDataFrame([], schema)
+    tasks = sum(query_blocks[g] * row_blocks[g] for g in shared)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        place = F.pmod(F.xxhash64("item"), F.col(own)).cast("int").alias(own)
-        copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        counts = {"query_block": query_blocks, "row_block": row_blocks}
+        of_own, of_other = (F.create_map(*(F.lit(x) for g in shared for x in (g, counts[name][g])))[F.col(key)] for name in (own, other))
+        place = F.pmod(F.xxhash64("item"), of_own).cast("int").alias(own)
+        copies = F.explode(F.sequence(F.lit(0), of_other - 1)).alias(other)
         # Both sides may come from one table: new column ids keep them apart.
-        return side.join(F.broadcast(sizes), key).select(*(F.col(c).alias(c) for c in side.columns), place, copies)
+        return side.where(of_own.isNotNull()).select(*(F.col(c).alias(c) for c in side.columns), place, copies)
 
-    meeting = [key, "query_blocks", "row_blocks"]
-    left = dealt(queries, "query_blocks", "row_blocks").repartition(tasks, *meeting)
-    right = dealt(rows, "row_blocks", "query_blocks").repartition(tasks, *meeting)
+    meeting = [key, "query_block", "row_block"]
+    left = dealt(queries, "query_block", "row_block").repartition(tasks, *meeting)
+    right = dealt(rows, "row_block", "query_block").repartition(tasks, *meeting)
 
     def meet(queries: pa.Table, rows: pa.Table) -> pa.Table:
         return solve(queries, rows)
