@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docpairs.session import stored
+from docpairs.session import WorkingTables, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -50,19 +50,22 @@ def _signature(edges: DataFrame) -> tuple:
 def connected_components(edges: DataFrame, left: str = "doc_a", right: str = "doc_b") -> DataFrame:
     """``node, component``: the smallest node of the component of every linked node.
 
-    Runs until a round changes nothing. Edges with a null end and edges from a
+    Runs until a round changes nothing; the edges of a finished round are deleted. Edges with a null end and edges from a
     node to itself are ignored, so a node without another partner is not listed.
     """
     ends = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).where(F.col("_l") != F.col("_r"))
-    current = stored(
-        ends.select(F.least("_l", "_r").alias("a"), F.greatest("_l", "_r").alias("b")).distinct(), "components"
-    )
-    before = _signature(current)
+    edges_of = lambda df: stored(df, "components")
+    current = edges_of(ends.select(F.least("_l", "_r").alias("a"), F.greatest("_l", "_r").alias("b")).distinct())
+    before, last = _signature(current), None
     while before[0]:
-        current = stored(_small_star(_large_star(current)), "components")
-        after = _signature(current)
+        with WorkingTables() as tables:
+            contracted = edges_of(_small_star(_large_star(current)))
+        after = _signature(contracted)
         if after == before:
+            tables.delete()
             break
-        before = after
+        if last:
+            last.delete()
+        current, before, last = contracted, after, tables
     roots = current.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     return current.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(roots)

@@ -73,27 +73,28 @@ def distinct_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_variant_thresholds(runs: DataFrame) -> None:
-    """Raise ``ValueError`` naming a (strategy, sample) whose exact and heuristic threshold sets differ."""
-    cells = runs.select("strategy", "sample_name", "threshold", "heuristic").distinct()
-    exact = cells.where(~F.col("heuristic")).select("strategy", "sample_name", "threshold", F.lit(True).alias("_e"))
-    heur = cells.where(F.col("heuristic")).select("strategy", "sample_name", "threshold", F.lit(True).alias("_h"))
-    mismatch = (
-        exact.join(heur, ["strategy", "sample_name", "threshold"], "full_outer")
-        .where(F.col("_e").isNull() | F.col("_h").isNull())
-        .select("strategy", "sample_name", "threshold")
-        .orderBy("strategy", "sample_name", "threshold")
-        .first()
+    """Raise ``ValueError`` when mapreduce runs with and without the heuristic cover different thresholds.
+
+    The runs of all samples count together, failed ones too. Sequential runs don't matter.
+    """
+    logged = (
+        runs.where(F.col("strategy") == MAPREDUCE)
+        .groupBy("threshold")
+        .agg(F.bool_or(~F.col("heuristic")).alias("exact"), F.bool_or("heuristic").alias("heuristic"))
     )
-    if mismatch is not None:
-        raise ValueError(
-            f"threshold sets differ between exact and heuristic runs for strategy={mismatch['strategy']!r}, "
-            f"sample_name={mismatch['sample_name']!r} (threshold {mismatch['threshold']} is in one set only)"
-        )
+    one_sided = logged.where(F.col("exact") != F.col("heuristic")).orderBy("threshold").collect()
+    if one_sided:
+        found = ", ".join(f"{r['threshold']} ({'exact' if r['exact'] else 'heuristic'} only)" for r in one_sided)
+        raise ValueError(f"exact and heuristic mapreduce runs cover different thresholds: {found}")
 
 
 def compare_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Exact and heuristic mean times side by side; refuses unequal threshold sets."""
-    runs = _runs(spark, folder)
+    return variant_means(_runs(spark, folder))
+
+
+def variant_means(runs: DataFrame) -> DataFrame:
+    """``strategy, sample_name, threshold, exact_mean_time, heuristic_mean_time`` of distinct runs, failed ones included."""
     check_variant_thresholds(runs)
     return runs.groupBy("strategy", "sample_name", "threshold").agg(
         F.avg(F.when(~F.col("heuristic"), F.col("total_time"))).alias("exact_mean_time"),

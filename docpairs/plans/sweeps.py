@@ -167,7 +167,7 @@ def brute_force_sweep_store(
     after_cell: Callable[[str, float, bool], None] | None = None,
     store: str | None = None,
 ) -> str:
-    """Run (or finish) the exact sweep; return its store root.
+    """Score every pair of each sample (or finish doing so); return the sweep's store root.
 
     ``store`` overrides the folder under which the sweep keeps its results
     (by default inside the session's checkpoint folder); the parameters are
@@ -185,7 +185,7 @@ def brute_force_sweep_store(
             if not missing:
                 continue
             start = time.time()
-            scored = cut_lineage(S.similarity_join(sample_w, missing[0], heuristic=heuristic))
+            scored = cut_lineage(S.similarity_join(sample_w, missing[0], heuristic=heuristic, strategy="tiles"))
             cosine_time = time.time() - start
             _publish_cells(spark, root, sample, heuristic, missing, scored, fit.get(sample, 0.0), cosine_time)
             if after_cell is not None:
@@ -411,6 +411,7 @@ def prefix_filter_sweep_store(
                 continue
             session = spark.newSession()
             session.conf.set("spark.sql.shuffle.partitions", str(int(n_exec) * int(n_slices)))
+            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
             if tables is None:
                 index = PJ.posting_index(stages.weights, ts[0], groups)
                 tables = [stored(index.members, "class_members"), index.vectors]

@@ -8,12 +8,14 @@ is whatever the cluster configures (``spark.checkpoint.dir`` or
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_open = threading.local()  # the WorkingTables that are open in each thread
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -63,13 +65,51 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+class WorkingTables:
+    """The tables that ``stored`` writes while this is open, so that they can be deleted once nothing reads them.
+
+    ::
+
+        with WorkingTables() as tables:
+            result = many_steps(df)
+        result.write.parquet(target)
+        tables.delete()
+
+    Tables written inside a nested ``WorkingTables`` belong to the inner one.
+    """
+
+    def __init__(self):
+        self._tables: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> WorkingTables:
+        _open.stack = [*getattr(_open, "stack", []), self]
+        return self
+
+    def __exit__(self, *_) -> None:
+        _open.stack = _open.stack[:-1]
+
+    def read_by(self, df: DataFrame) -> bool:
+        """Whether ``df`` still reads one of the tables."""
+        files = df.inputFiles() if self._tables else []
+        return any(path.rpartition("/")[2] in file for _, path in self._tables for file in files)
+
+    def delete(self) -> None:
+        for spark, path in self._tables:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._tables = []
+
+
 def stored(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
     The plan runs exactly once, later uses read only the columns that they
-    need, and a lost executor recomputes nothing before this point.
+    need, and a lost executor recomputes nothing before this point. The table stays
+    until the ``WorkingTables`` around the call, if there are any, delete it.
     """
     path = scratch_path(df.sparkSession, name)
+    for tables in getattr(_open, "stack", [])[-1:]:
+        tables._tables.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

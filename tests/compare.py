@@ -1,4 +1,8 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Datasets of the tests, and helpers to compare Spark results with DuckDB reference SQL.
+
+``TEST_DATA_DIR`` names the folder holding the ``sf0.001``, ``sf0.01`` and
+``sf0.1`` datasets.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,10 @@ import pandas as pd
 TABLES = ("corpus", "queries", "qrels", "run_log", "stop_words", "lemma_forms")
 
 
+def dataset(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

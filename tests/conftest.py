@@ -1,26 +1,13 @@
-"""Shared Spark session and dataset locations for the tests.
-
-``TEST_DATA_DIR`` names the folder holding the ``sf0.001``, ``sf0.01`` and
-``sf0.1`` datasets.
-"""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def dataset(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

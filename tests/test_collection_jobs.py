@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from compare import dataset
 from docpairs.operators import posting_join as PJ
 from docpairs.operators import prefix as P
 from docpairs.operators import similarity as S

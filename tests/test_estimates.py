@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from compare import dataset
 from docpairs.operators.corpus import word_counts
 from docpairs.plans import vector_jobs as VJ
 from docpairs.plans.corpus_vectors import current

@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from conftest import dataset
+from compare import dataset
 from docpairs.plans import corpus_vectors as CV
 
 

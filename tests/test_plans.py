@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import dataset
+from compare import dataset
 from docpairs.operators import tiles as TL
 from docpairs.operators.cleaning import clean_documents
 from docpairs.operators.corpus import eligible_documents

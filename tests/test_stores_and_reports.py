@@ -127,10 +127,47 @@ def test_mean_over_slices_and_variant_check(spark):
     runs = RR.unique_runs(_runs(spark, rows))
     table = {(r.threshold, r.heuristic): (r.runs, r.mean_total_time) for r in RR.timing_table(runs).collect()}
     assert table[(0.3, False)] == (3, 3.0)
-    with pytest.raises(ValueError, match="sample_name='s'"):
+    with pytest.raises(ValueError, match=r"0\.5 \(exact only\)"):
         RR.check_variant_thresholds(runs)
 
 
+def _logged(*rows):
+    """Run records from ``strategy, sample_name, threshold, heuristic, total_time``."""
+    t = dt.datetime(2021, 1, 1)
+    return [(i, t, s, name, x, h, None, 0.0, None, None, None, total, None, None) for i, (s, name, x, h, total) in enumerate(rows)]
+
+
+def test_variants_side_by_side(spark):
+    rows = _logged(
+        ("mapreduce", "a", 0.3, False, 1.0),
+        ("mapreduce", "a", 0.3, False, 3.0),
+        ("mapreduce", "b", 0.3, True, 5.0),
+        ("mapreduce", "b", 0.5, False, None),
+        ("mapreduce", "a", 0.5, True, 4.0),
+        ("sequential", "a", 0.9, True, 7.0),
+    )
+    got = RR.variant_means(_runs(spark, rows)).collect()
+    assert {(r.strategy, r.sample_name, r.threshold): (r.exact_mean_time, r.heuristic_mean_time) for r in got} == {
+        ("mapreduce", "a", 0.3): (2.0, None),
+        ("mapreduce", "b", 0.3): (None, 5.0),
+        ("mapreduce", "b", 0.5): (None, None),
+        ("mapreduce", "a", 0.5): (None, 4.0),
+        ("sequential", "a", 0.9): (None, 7.0),
+    }
+
+
+def test_variants_with_different_thresholds_are_refused(spark):
+    rows = _logged(
+        ("mapreduce", "a", 0.3, False, 1.0),
+        ("mapreduce", "b", 0.3, True, 1.0),
+        ("mapreduce", "a", 0.5, False, None),
+        ("mapreduce", "b", 0.7, True, 1.0),
+        ("sequential", "b", 0.9, True, 1.0),
+    )
+    with pytest.raises(ValueError, match=r"thresholds: 0\.5 \(exact only\), 0\.7 \(heuristic only\)$"):
+        RR.variant_means(_runs(spark, rows))
+
+
 def test_run_checks(spark):
     t = dt.datetime(2021, 1, 1)
     rows = [

@@ -6,8 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from compare import diff, spark_rows
-from conftest import dataset
+from compare import dataset, diff, spark_rows
 from docpairs.plans.run_reports import unique_runs
 from docpairs.sources.feed import current_corpus, read_table
 from docpairs.streaming.corpus_stream import current_table, start_corpus_merge

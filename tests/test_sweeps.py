@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff, spark_rows
-from conftest import dataset
+from compare import dataset, diff, spark_rows
 from docpairs.plans import sweeps as SW
 from docpairs.session import scratch_path
 
