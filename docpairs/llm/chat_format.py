@@ -21,61 +21,33 @@ Turn = tuple[str, str]  # role, text
 Render = Callable[[Sequence[Turn]], str]
 
 PROBE = "\x00"  # a text that no template starts a closing marker with
-PART = 8  # turns located together in a long conversation
-CONTEXT = 2  # turns rendered before them
 
 
-def _shared(a: str, b: str) -> int:
-    return len(os.path.commonprefix((a, b)))
-
-
-def _locate_by_prefixes(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple[int, int]] | None]:
-    """Output and text spans from rendering every prefix of ``turns``.
+def locate_turns(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple[int, int]] | None]:
+    """The rendered conversation and the span (start, end) of each turn's text in it.
 
-    Turn k is rendered with its text, without text and with a probe character.
-    The last two part where the text begins, and the text is as long as the
-    output grew. The spans are None when a later output changes anything up to
-    the end of an earlier turn's text.
+    Every prefix of ``turns`` is rendered and compared with the one before it,
+    however long the conversation. Turn k is rendered with its text, without text
+    and with a probe character. The last two part where the text begins, and the
+    text is as long as the output grew. The spans are None when the template
+    rewrites history: a later output changes something up to the end of an earlier
+    turn's text.
     """
     spans: list[tuple[int, int]] = []
     before, settled = render([]), 0
     for k, (role, _) in enumerate(turns):
         now, empty, probed = (render([*turns[:k], turn]) for turn in (turns[k], (role, ""), (role, PROBE)))
-        start = _shared(empty, probed)
+        if not now[:settled] == empty[:settled] == probed[:settled] == before[:settled]:
+            return render(turns), None
+        start = settled + len(os.path.commonprefix((empty[settled:], probed[settled:])))
         end = start + len(now) - len(empty)
-        if _shared(before, now) < settled or start < settled or end < start or now[end:] != empty[start:]:
+        if end < start or now[end:] != empty[start:]:
             return render(turns), None
         spans.append((start, end))
         before, settled = now, end
     return before, spans
 
 
-def locate_turns(turns: Sequence[Turn], render: Render) -> tuple[str, list[tuple[int, int]] | None]:
-    """The rendered conversation and the span (start, end) of each turn's text in it.
-
-    The spans are None when the template rewrites history.
-
-    Rendering all prefixes costs the square of the turns, so a long conversation
-    is located part by part, each rendered with the ``CONTEXT`` turns before it,
-    and every part must stand in the whole output exactly as it was rendered. If
-    one does not, because the template looks further back or ahead, all prefixes
-    are rendered after all.
-    """
-    if len(turns) <= PART:
-        return _locate_by_prefixes(turns, render)
-    whole, spans = render(turns), []
-    for first in range(0, len(turns), PART):
-        context = min(CONTEXT, first)
-        part, local = _locate_by_prefixes(turns[first - context : first + PART], render)
-        if local is None:
-            return _locate_by_prefixes(turns, render)
-        begin, at = (local[context - 1][1], spans[-1][1]) if context else (0, 0)
-        if not whole.startswith(part[begin : local[-1][1]], at):
-            return _locate_by_prefixes(turns, render)
-        spans.extend((start - begin + at, end - begin + at) for start, end in local[context:])
-    return whole, spans
-
-
 class MarkedTemplate:
     """Turns between markers; marker strings inside texts are escaped reversibly.
 
@@ -91,8 +63,8 @@ class MarkedTemplate:
     OTHER = ("[TURN] ", " [TEXT] ", " [/TURN]")
 
     _marker = r"\[/?(?:INST|SYS|TURN|TEXT)\]|</?s>"
-    _plain = re.compile(rf"(\\*(?:{_marker}))")
-    _escaped = re.compile(rf"\\(\\*(?:{_marker}))")
+    _plain = re.compile(_marker)
+    _escaped = re.compile(rf"\\({_marker})")
     _turn = re.compile(
         r"\[INST\] (?P<user>.*?) (?<!\\)\[/INST\]"
         r"|\[SYS\] (?P<system>.*?) (?<!\\)\[/SYS\]"
@@ -103,7 +75,9 @@ class MarkedTemplate:
 
     @classmethod
     def escape(cls, text: str) -> str:
-        return cls._plain.sub(r"\\\1", text)
+        if "[" not in text and "<" not in text:
+            return text
+        return cls._plain.sub(r"\\\g<0>", text)
 
     @classmethod
     def unescape(cls, text: str) -> str:

@@ -20,24 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docpairs.llm.samples import labelled_sample
+from docpairs.session import stored
 
 SAMPLE_PER_LABEL = 4_000  # labelled documents of each class that the model is fitted on, half per step
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 PASSAGE = 2_048  # bytes of the passages that dictionaries are built from
+DICTIONARY_PASSAGES = 5_500  # per dictionary, a hundred times its size
 PART = 1 << 20  # bytes compressed at a time
 
 
-def build_dictionary(texts: list[str]) -> bytes:
-    """A dictionary from ``texts``; plain text where there is too little to train on."""
-    passages = []
-    for text in texts:
-        data = text.encode("utf-8", "surrogatepass")
-        passages.extend(data[i : i + PASSAGE] for i in range(0, len(data), PASSAGE))
+def passages(text: str) -> list[bytes]:
+    """A text's UTF-8 bytes in pieces of ``PASSAGE``."""
+    data = text.encode("utf-8", "surrogatepass")
+    return [data[i : i + PASSAGE] for i in range(0, len(data), PASSAGE)]
+
+
+def build_dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary from passages; the passages themselves where there is too little to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, passages).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(passages)[-DICTIONARY_BYTES:]
+        return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
 class SizeDifference:
@@ -64,7 +68,7 @@ class SizeDifference:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
     """``scale, slope, shift`` of the curve for 0/1 labels, by Newton steps with a slight pull to a flat curve."""
-    scale = float(np.std(x)) or 1.0
+    scale = float(np.std(x) if len(x) else 0) or 1.0
     features = np.column_stack([x / scale, np.ones(len(x))])
     weights = np.zeros(2)
     for _ in range(steps):
@@ -98,23 +102,37 @@ def fit_quality(
 
     About ``per_label`` documents of each label are used, one half for the
     dictionaries, the other for the curve. They are picked from ``labels`` before
-    any text is read, so their ids are few enough to broadcast, and their texts
-    pass through the driver. Documents without text or label are left out. With
-    a single label the score is the same for all texts.
+    any text is read, so their ids are few enough to broadcast. At most
+    ``DICTIONARY_PASSAGES`` passages of each label and one number per document pass
+    through the driver. Documents without text or label are left out. With a
+    single label the score is the same for all texts.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
-    picked = labelled_sample(known, per_label, key="id")
+    picked = labelled_sample(known, per_label, key=F.col("id"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    sample = (
-        texts.join(F.broadcast(picked), "id").select("text", "label", F.xxhash64("text", F.lit(1)).alias("pick")).toPandas()
-    )
-    sample = sample.sort_values(["pick", "text"])
-    for_curve = sample["pick"] >= 0  # copies of a text fall into the same half
-    good, bad = (build_dictionary(sample.loc[~for_curve & (sample["label"] == q), "text"].tolist()) for q in (1, 0))
-    difference = SizeDifference(good, bad)
-    unseen = sample[for_curve]
-    x = np.array([difference(t) for t in unseen["text"]], dtype=float)
-    return QualityModel(good, bad, *fit_logistic(x, unseen["label"].to_numpy(dtype=float)))
+    half = F.xxhash64("text", F.lit(1)) >= 0  # copies of a text fall into the same half
+    sample = stored(texts.join(F.broadcast(picked), "id").select("text", "label", half.alias("for_curve")), "labelled-texts")
+
+    @F.pandas_udf("array<binary>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(passages)
+
+    pieces = sample.where(~F.col("for_curve")).select("label", F.explode(cut("text")).alias("passage"))
+
+    def dictionary(label: int) -> bytes:
+        chosen = pieces.where(F.col("label") == label).select("passage").orderBy(F.xxhash64("passage"), "passage")
+        return build_dictionary([bytes(r["passage"]) for r in chosen.limit(DICTIONARY_PASSAGES).collect()])
+
+    good, bad = dictionary(1), dictionary(0)
+
+    @F.pandas_udf("double")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        difference = SizeDifference(good, bad)
+        for texts in batches:
+            yield pd.Series([difference(t) for t in texts], dtype=float)
+
+    unseen = sample.where("for_curve").select(measure("text").alias("x"), "label").toPandas().sort_values(["x", "label"])
+    return QualityModel(good, bad, *fit_logistic(unseen["x"].to_numpy(dtype=float), unseen["label"].to_numpy(dtype=float)))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

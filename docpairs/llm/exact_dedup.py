@@ -10,6 +10,8 @@ exact at any size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,12 @@ def _only_repeated(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame
     )
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, keep_id, group_size, kept`` for every row of ``docs``.
+def duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[Column] = ()
+) -> DataFrame:
+    """``id_col, keep_id, group_size, kept`` for every row of ``docs``, then the named columns ``carry``.
+
+    These may be made from ``id`` and ``text``, which is never null.
 
     Texts are equal when they are identical; null counts as empty. Of equal
     texts the row with the largest id stays, a null id being the smallest. Rows
@@ -57,17 +63,19 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     survivors = _repeated(starts.where(F.col("beginning").isNotNull()), F.col("beginning"))
     by_beginning = _only_repeated(starts, F.col("beginning"), survivors)
     digest = F.when(F.col("again") & F.col("beginning").isNotNull(), F.unhex(F.sha2("text", 256)))
-    read = stored(by_beginning.select("id", digest.alias("digest")), "text-digests")
+    read = stored(by_beginning.select("id", digest.alias("digest"), *carry), "text-digests")
     # Texts that cannot have a copy stay out of the join: without a digest they would all meet in one task.
     candidates = read.where(F.col("digest").isNotNull())
     groups = candidates.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    single = read.where(F.col("digest").isNull()).select("id", F.col("id").alias("keep_id"), F.lit(1).alias("group_size"))
-    result = candidates.join(groups, "digest").select("id", "keep_id", "group_size").unionByName(single)
+    columns = ["id", "keep_id", "group_size", *read.columns[2:]]
+    single = read.where(F.col("digest").isNull()).withColumns({"keep_id": F.col("id"), "group_size": F.lit(1)})
+    result = candidates.join(groups, "digest").select(*columns).unionByName(single.select(*columns))
     return result.select(
         F.col("id").alias(id_col),
         "keep_id",
         F.col("group_size").cast("bigint").alias("group_size"),
         F.col("keep_id").eqNullSafe(F.col("id")).alias("kept"),
+        *read.columns[2:],
     )
 
 

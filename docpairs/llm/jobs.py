@@ -101,14 +101,16 @@ def compare_fingerprints(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``doc_id, text, edited, next_text``; null texts count as empty.
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next``, the last two being the likeness of the text's
-    fingerprint to those of ``edited`` and ``next_text``.
+    near_edited, near_next, positions, edited_positions``. ``near_edited`` and
+    ``near_next`` are the likeness of the text's fingerprint to those of ``edited``
+    and ``next_text``; the positions say, eight hex digits each, where the hashes of
+    the two fingerprints stand.
     """
     done = texts.select(
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        winnowing_fingerprints(F.col("text"), F.col("edited"), F.col("next_text"), positions=False).alias("f"),
+        winnowing_fingerprints(F.col("text"), F.col("edited"), F.col("next_text")).alias("f"),
     )
     return done.select(
         "doc_id",
@@ -118,20 +120,21 @@ def compare_fingerprints(texts: DataFrame) -> DataFrame:
         F.lower(F.hex("f.hashes_1")).alias("edited_fingerprint"),
         likeness("f.hashes_0", "f.hashes_1").alias("near_edited"),
         likeness("f.hashes_0", "f.hashes_2").alias("near_next"),
+        F.lower(F.hex("f.positions_0")).alias("positions"),
+        F.lower(F.hex("f.positions_1")).alias("edited_positions"),
     )
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every document."""
     docs = read_table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return duplicate_groups(docs).join(digests, "doc_id")
+    return duplicate_groups(docs, carry=[F.sha2("text", 256).alias("text_sha256")])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score, ambiguous``, learned from the labelled documents that are not held out."""
     docs = read_table(spark, folder, "documents")
-    model = fit_languages(docs.where(~held_out(F.col("doc_id"))).select("text", F.col("lang").alias("label")))
+    model = fit_languages(docs.where(~held_out(F.col("doc_id"))).withColumn("label", F.col("lang")), id_col="doc_id")
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language(F.col("text"), model).alias("l")).select(
         "doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.ambiguous"
     )

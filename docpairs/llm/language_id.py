@@ -84,15 +84,22 @@ class LanguageModel:
         return self.languages[best], score, score < AMBIGUOUS
 
 
-def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, id_col: str | None = None
+) -> LanguageModel:
     """Fits the classifiers to ``text, label``; rows without either are left out.
 
     At most about ``per_language`` documents of each language are read. Their
     trigrams are counted by the executors; the driver gets one count per
     language and bucket.
+
+    Documents are picked by ``id_col``, which only decides who is in the sample, or by
+    their place in the input without one. Repeated texts are documents of their own,
+    so a language that consists of copies is learned like any other.
     """
-    rows = labelled.select("text", F.col("label").cast("string").alias("label"))
-    sample = labelled_sample(rows, per_language, key="text")
+    place = F.monotonically_increasing_id() if id_col is None else F.col(id_col)
+    rows = labelled.select("text", F.col("label").cast("string").alias("label"), place.alias("place")).where(F.col("text").isNotNull())
+    sample = labelled_sample(rows, per_language, key=F.xxhash64("place", "label"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

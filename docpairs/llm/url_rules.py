@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 RANGE_ROWS = 100_000  # expected URLs of one range
 SAMPLES_PER_RANGE = 20
-MAX_SAMPLE = 200_000  # keys sent to the driver; more ranges than it supports get wider instead
+MAX_SAMPLE = 200_000  # keys sent to the driver; where they support too few ranges, each is divided by salt
 DEFAULT_VERDICT = "allow"
 
 Rule = tuple[str, str, str]  # verdict, host, path prefix
@@ -94,7 +94,9 @@ def match_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     def range_of(keys: pd.Series) -> pd.Series:
         return pd.Series([bisect_right(bounds, k) for k in keys], dtype="int32")
 
-    placed = urls.withColumn("range", range_of(full_key))
+    # A range with too many rows is shared out; every part meets all rules of the range.
+    parts = -(-n_rows // (n_ranges * RANGE_ROWS)) or 1
+    placed = urls.withColumn("range", range_of(full_key)).withColumn("part", F.pmod(F.xxhash64("salt"), F.lit(parts)))
     named = (
         rules.where(F.col("verdict").isNotNull() & F.col("path").isNotNull() & (F.col("host") != ""))
         .groupBy("host", "path")
@@ -104,7 +106,7 @@ def match_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     # All keys that start with the rule's lie between the key itself and the key with the last character behind it.
     reach = F.sequence(range_of(F.col("key")), range_of(F.concat("key", F.lit("\U0010ffff"))))
     # Ranges without URLs need no rules.
-    spread = named.withColumn("range", F.explode(reach)).join(placed.select("range").distinct(), "range", "left_semi")
+    spread = named.withColumn("range", F.explode(reach)).join(placed.select("range", F.col("part").alias("part")).distinct(), "range")
 
     def join(urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
         urls = urls.sort_values("key", kind="stable")
@@ -123,9 +125,9 @@ def match_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         )
 
     matched = (
-        placed.select(F.col("id").cast("string").alias("id"), "host", "path", "key", "range")
-        .groupBy("range")
-        .cogroup(spread.groupBy("range"))
+        placed.select(F.col("id").cast("string").alias("id"), "host", "path", "key", "range", "part")
+        .groupBy("range", "part")
+        .cogroup(spread.groupBy("range", "part"))
         .applyInPandas(join, "id string, host string, path string, rule string, verdict string")
     )
     kind = pages.schema[id_col].dataType

@@ -89,29 +89,28 @@ def _winnower(gram: int, window: int) -> Winnower:
     return Winnower(gram, window)
 
 
-def fingerprints(*texts: Column, gram: int = GRAM, window: int = WINDOW, positions: bool = True) -> Column:
+def fingerprints(*texts: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """One struct with ``hashes_0, positions_0, hashes_1, ...`` for one or more text columns.
 
     ``hashes`` holds the kept hashes as big-endian 32-bit numbers, so that
-    ``hex`` writes them out; ``positions`` says where in the text each stands
-    and can be left out. Null counts as empty. Equal texts have equal
-    fingerprints and are worked on once per batch, in whatever column they are.
+    ``hex`` writes them out; ``positions`` says in the same form where in the
+    text, in code points, each stands. Null counts as empty. Equal texts have
+    equal fingerprints and are worked on once per batch, in whatever column they are.
     """
-    fields = [f"hashes_{i} binary" + f", positions_{i} array<int>" * positions for i in range(len(texts))]
+    fields = [f"hashes_{i} binary, positions_{i} binary" for i in range(len(texts))]
 
     @F.pandas_udf(", ".join(fields))
     def winnow(*columns: pd.Series) -> pd.DataFrame:
         winnower = _winnower(gram, window)
-        done: dict[str, tuple[bytes, np.ndarray | None]] = {}
+        done: dict[str, tuple[bytes, bytes]] = {}
         for text in (t for column in columns for t in column):
             if text not in done:
                 hashes, at = winnower.select(text)
-                done[text] = hashes.astype(">u4").tobytes(), at.astype(np.int32) if positions else None
+                done[text] = hashes.astype(">u4").tobytes(), at.astype(">u4").tobytes()
         out = {}
         for i, column in enumerate(columns):
             out[f"hashes_{i}"] = [done[t][0] for t in column]
-            if positions:
-                out[f"positions_{i}"] = [done[t][1] for t in column]
+            out[f"positions_{i}"] = [done[t][1] for t in column]
         return pd.DataFrame(out)
 
     return winnow(*(F.coalesce(t, F.lit("")) for t in texts))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CACHED_WORDS = 200_000  # word counts remembered per task, then forgotten together
+CACHED_LENGTH = 32  # longer words are rare and counted anew, so that memory does not follow their length
 
 _DEAD = -1
 
@@ -158,9 +159,11 @@ def count_tokens(
                 for word in rest:
                     pieces = known.get(word)
                     if pieces is None:
-                        if len(known) >= CACHED_WORDS:
-                            known.clear()
-                        pieces = known[word] = count(" " + word)
+                        pieces = count(" " + word)
+                        if len(word) <= CACHED_LENGTH:
+                            if len(known) >= CACHED_WORDS:
+                                known.clear()
+                            known[word] = pieces
                     n += pieces
                 words.append(len(rest) + bool(first))
                 tokens.append(n)

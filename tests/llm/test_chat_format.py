@@ -50,21 +50,18 @@ def test_templates_that_rewrite_history_are_reported():
     assert formatted == numbered(long) and [formatted[s:e] for s, e in spans] == ["a", "b"] * 30
 
 
-def test_long_conversations_are_rendered_in_proportion():
-    rendered = []
-
-    def counting(turns):
-        rendered.append(len(turns))
-        return MarkedTemplate.render(turns)
-
-    work = []
-    for n in (200, 400):
-        rendered.clear()
-        turns = [("user" if i % 2 else "assistant", f"turn {i} </s>") for i in range(n)]
-        formatted, spans = locate_turns(turns, counting)
-        assert [MarkedTemplate.unescape(formatted[s:e]) for s, e in spans] == [t for _, t in turns]
-        work.append(sum(rendered))
-    assert work[1] < 2.1 * work[0]
+def test_rare_changes_in_long_conversations_are_reported():
+    turns = [("user" if i % 2 else "assistant", f"turn {i} </s>") for i in range(60)]
+
+    def every_twelfth(turns):
+        return "".join(f"<{r}>{t if len(turns) % 12 or i != 3 else ''}" for i, (r, t) in enumerate(turns))
+
+    assert locate_turns(turns[:11], every_twelfth)[1] is not None
+    assert locate_turns(turns[:13], every_twelfth)[1] is None
+    assert locate_turns(turns[:59], every_twelfth)[1] is None
+
+    formatted, spans = locate_turns(turns * 5, MarkedTemplate.render)
+    assert [MarkedTemplate.unescape(formatted[s:e]) for s, e in spans] == [t for _, t in turns * 5]
 
 
 def test_table_with_odd_rows(spark):

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import docpairs.llm.exact_dedup as exact_dedup
 from docpairs.llm.exact_dedup import drop_duplicates, duplicate_groups
@@ -24,7 +25,8 @@ def test_groups(spark, monkeypatch, bits):
         groups[t or ""].append(i)
     best = lambda ids: max((i for i in ids if i is not None), default=None)
     expected = sorted(((str(i), best(g), len(g), i == best(g)) for g in groups.values() for i in g), key=str)
-    got = duplicate_groups(docs).collect()
+    got = duplicate_groups(docs, carry=[F.length("text").alias("n")]).collect()
+    assert sorted(r.n for r in got) == sorted(len(t or "") for _, t, _ in rows)
     assert sorted(((str(r.doc_id), r.keep_id, r.group_size, r.kept) for r in got), key=str) == expected
     kept = drop_duplicates(docs)
     assert kept.columns == docs.columns

@@ -33,9 +33,10 @@ def _best(url, rules):
     return host, path, next(h + p for v, h, p in rules if (len(h + p), len(h), p, v) == best and (host == h or host.endswith("." + h))), best[3]
 
 
-@pytest.mark.parametrize("range_rows", [100_000, 60])
-def test_equals_trying_all_rules(spark, monkeypatch, range_rows):
+@pytest.mark.parametrize("range_rows, max_sample", [(100_000, 200_000), (60, 200_000), (60, 70)])
+def test_equals_trying_all_rules(spark, monkeypatch, range_rows, max_sample):
     monkeypatch.setattr(url_rules, "RANGE_ROWS", range_rows)
+    monkeypatch.setattr(url_rules, "MAX_SAMPLE", max_sample)
     rng = random.Random(3)
     labels = ["org", "com", "example", "a", "b", "ab", "x-y", "é"]
     host = lambda: ".".join(rng.choices(labels, k=rng.randint(1, 4)))

@@ -49,7 +49,7 @@ def test_columns_with_odd_texts(spark):
     done = rows.select("id", fingerprints(F.col("text"), F.col("other")).alias("f")).select("id", "f.*")
     got = {r.id: r for r in done.withColumn("near", likeness("hashes_0", "hashes_1")).collect()}
     assert got[0].hashes_0 == got[1].hashes_0 == b"" and got[2].hashes_0 == got[3].hashes_0 and len(got[2].hashes_0) == 4
-    assert len(got[4].positions_0) == 300_000 - winnowing.GRAM - winnowing.WINDOW + 2
+    assert len(got[4].positions_0) // 4 == 300_000 - winnowing.GRAM - winnowing.WINDOW + 2
     assert [got[i].near for i in range(6)] == [0, 0, 0, 0, 0, 1]
     pack = lambda *hashes: b"".join(h.to_bytes(4) for h in hashes)
     pairs = spark.createDataFrame([(b"", b""), (pack(1), b""), (pack(1, 2, 2), pack(2, 3))], "a binary, b binary")
