@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 from docpairs.functions.text import is_blank, strip_whitespace
 from docpairs.operators import cleaning as C
 from docpairs.operators import corpus as K
-from docpairs.plans.corpus_vectors import MIN_WORDS, current, eligible
-from docpairs.session import scratch_path
+from docpairs.plans.corpus_vectors import MIN_WORDS, current, eligible, input_fingerprint
+from docpairs.session import require_checkpoint_dir, scratch_path
 from docpairs.sources import feed as FD
 from docpairs.sources import judgments as J
+from docpairs.sources.corpus_table import CorpusTable
 from docpairs.sources.tables import write_table
 
 DEFAULT_K = 1000
 DEFAULT_SEED = 0
 
 
-def corpus_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the current corpus: latest revision per document, tombstones delete."""
-    merged = current(spark, folder)
-    return write_table(merged, scratch_path(spark, "current_corpus"), key="doc_id")
+def corpus_upsert_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the feed into the corpus table at ``target`` and return the current corpus.
+
+    Latest revision per document, tombstones delete. Running it again changes nothing
+    and writes nothing. Without a ``target`` the table lies in the checkpoint folder,
+    one for each state of the input files.
+    """
+    if target is None:
+        target = f"{require_checkpoint_dir(spark)}/docpairs/current_corpus/{input_fingerprint(spark, folder)}"
+    table = CorpusTable(spark, target)
+    table.merge(FD.read_table(spark, folder, "corpus"))
+    return table.current()
 
 
 def corpus_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -5,11 +5,11 @@ The feed holds one row per delivered document version: revisions, tombstones
 per ``doc_id``, the row with the highest revision, and drops the document when
 that row is a tombstone.
 
-The merge is a ``max`` over ``(revision, ...)`` per document. ``max`` is
-associative, commutative and idempotent, so the same rows merged in any batch
-order, or twice, give the same table, and Spark combines rows map-side before
-the shuffle: a document with millions of re-deliveries still sends at most one
-row per map task.
+The merge takes each column from the row with the highest revision of its document.
+The same rows merged in any batch order, or twice, give the same table. Columns that
+a query does not use are not read, and Spark combines rows map-side before the
+shuffle: a document with millions of re-deliveries still sends at most one row per
+map task.
 """
 
 from __future__ import annotations
@@ -36,15 +36,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def latest_revisions(feed: DataFrame) -> DataFrame:
     """Per ``doc_id`` the feed row with the highest revision, tombstones kept.
 
-    Rows equal in ``(doc_id, revision)`` are copies, so the winner is unique;
-    the remaining struct fields only make ``max`` total on foreign data.
+    Rows equal in ``(doc_id, revision)`` must be copies, so it does not matter
+    which of them a column comes from.
     """
-    payload = [c for c in FEED_COLUMNS if c not in ("doc_id", "revision")]
-    return (
-        feed.groupBy("doc_id")
-        .agg(F.max(F.struct("revision", *payload)).alias("_latest"))
-        .select("doc_id", "_latest.*")
-    )
+    rest = [c for c in FEED_COLUMNS if c not in ("doc_id", "revision")]
+    return feed.groupBy("doc_id").agg(F.max("revision").alias("revision"), *(F.max_by(c, "revision").alias(c) for c in rest))
 
 
 def current_from_latest(latest: DataFrame) -> DataFrame:

@@ -35,6 +35,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{MARKER}")
 
 
+def complete_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers n of all complete folders ``root/<prefix>n``, in order."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix) and is_complete(spark, f"{root}/{n}"))
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, src_path = _fs(spark, src)
     _, dst_path = _fs(spark, dst)

@@ -1,15 +1,10 @@
 """Maintain the current corpus from the document feed read as a stream.
 
-Each micro-batch is upserted into the table of latest revisions (tombstones
-kept), so the highest revision wins whatever the arrival order and late rows
-are never dropped: the merge is keyed by revision, not by event time, and
-needs no watermark. The current corpus is the active part of the newest
-snapshot. Stopping and restarting from the checkpoint replays at most the
-unfinished batch, whose snapshot is then published once.
-
-Each batch rewrites the latest-revision table; at very large scale a table
-format with ``MERGE`` (Delta Lake, Apache Iceberg) would rewrite only the
-touched files.
+Each micro-batch is merged into a ``CorpusTable``, which rewrites only the buckets
+that the batch touches. The highest revision wins whatever the arrival order and
+late rows are never dropped: the merge is keyed by revision, not by event time, and
+needs no watermark. After a stop, Spark replays at most the unfinished batch, and
+merging rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docpairs.session import scratch_path
-from docpairs.sources.feed import current_from_latest, merge_batch
-from docpairs.sources.tables import is_complete
-from docpairs.streaming.epochs import epoch_path, latest_snapshot, publish_epoch, stream_path
+from docpairs.sources.corpus_table import CorpusTable
+from docpairs.streaming.epochs import stream_path
 
 
 def feed_schema(spark: SparkSession, source: str):
@@ -40,11 +34,10 @@ def start_corpus_merge(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(stream_path(spark, source))
 
+    table = CorpusTable(spark, state_root)
+
     def upsert(batch: DataFrame, epoch: int) -> None:
-        if is_complete(spark, epoch_path(state_root, epoch)):
-            return
-        previous = latest_snapshot(spark, state_root, before=epoch)
-        publish_epoch(spark, state_root, epoch, merge_batch(previous, batch))
+        table.merge(batch)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -52,11 +45,8 @@ def start_corpus_merge(
 
 
 def current_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current corpus of the newest snapshot (empty schema-less frames are not produced)."""
-    latest = latest_snapshot(spark, state_root)
-    if latest is None:
-        raise FileNotFoundError(f"no snapshot under {state_root}")
-    return current_from_latest(latest)
+    """The current corpus of the table at ``state_root``."""
+    return CorpusTable(spark, state_root).current()
 
 
 def corpus_stream_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,20 +3,20 @@
 Repeats are removed by Spark's ``dropDuplicatesWithinWatermark`` on
 ``run_id`` with a 4-day watermark on ``logged_at``: records arrive at most 3
 days late, so none is dropped, and the de-duplication state only holds the
-last few days of run ids. Each micro-batch publishes, as one epoch, the runs
-it added and the recomputed rows of the day windows it touched; a replayed
-batch finds its epoch complete and changes nothing. The final table keeps,
-per (day, strategy), the row of the newest epoch that touched it.
+last few days of run ids. As every run passes once, counts and sums add up: each
+micro-batch publishes, as one epoch, what it adds to the days it touches, in one
+partition per day, and reads nothing. A replayed batch finds its epoch complete and
+changes nothing. The windows are the sums over all epochs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docpairs.session import scratch_path
-from docpairs.sources.tables import is_complete
-from docpairs.streaming.epochs import complete_epochs, epoch_path, publish_epoch, stream_path
+from docpairs.sources.tables import is_complete, publish
+from docpairs.streaming.epochs import complete_epochs, epoch_path, stream_path
 
 LATENESS = "4 days"
 
@@ -46,6 +46,16 @@ def window_metrics(runs: DataFrame) -> DataFrame:
     )
 
 
+def window_sums(runs: DataFrame) -> DataFrame:
+    """``day_start, strategy, runs, failed, timed, total_time``: what distinct runs add to their windows."""
+    return runs.groupBy("day_start", "strategy").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if("failed").alias("failed"),
+        F.count("total_time").alias("timed"),
+        F.sum("total_time").alias("total_time"),
+    )
+
+
 def start_run_metrics(
     spark: SparkSession,
     source: str,
@@ -63,18 +73,10 @@ def start_run_metrics(
         .withWatermark("logged_at", LATENESS)
         .dropDuplicatesWithinWatermark(["run_id"])
     )
-    runs_root, windows_root = f"{root}/runs", f"{root}/windows"
-
     def update(batch: DataFrame, epoch: int) -> None:
-        if is_complete(spark, epoch_path(windows_root, epoch)):
-            return
-        if not is_complete(spark, epoch_path(runs_root, epoch)):
-            publish_epoch(spark, runs_root, epoch, _day_rows(batch))
-        added = spark.read.parquet(epoch_path(runs_root, epoch))
-        touched = added.select("day_start", "strategy").distinct()
-        history = [epoch_path(runs_root, e) for e in complete_epochs(spark, runs_root) if e <= epoch]
-        seen = spark.read.parquet(*history).join(touched, ["day_start", "strategy"], "left_semi")
-        publish_epoch(spark, windows_root, epoch, window_metrics(seen).withColumn("_epoch", F.lit(epoch)))
+        if not is_complete(spark, epoch_path(root, epoch)):
+            added = window_sums(_day_rows(batch))
+            publish(spark, epoch_path(root, epoch), added.repartition("day_start").write.partitionBy("day_start").parquet)
 
     return (
         stream.writeStream.foreachBatch(update)
@@ -85,17 +87,16 @@ def start_run_metrics(
 
 
 def final_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per (day, strategy) the row of the newest epoch."""
-    windows_root = f"{root}/windows"
-    paths = [epoch_path(windows_root, e) for e in complete_epochs(spark, windows_root)]
-    if not paths:
-        raise FileNotFoundError(f"no metric windows under {windows_root}")
-    rows = spark.read.parquet(*paths)
-    newest = Window.partitionBy("day_start", "strategy").orderBy(F.col("_epoch").desc())
+    """All windows as of the last batch. A filter on ``day_start`` reads only these days."""
+    epochs = complete_epochs(spark, root)
+    if not epochs:
+        raise FileNotFoundError(f"no metric windows under {root}")
+    columns = "strategy string, runs bigint, failed bigint, timed bigint, total_time double, epoch bigint, day_start timestamp"
+    added = spark.read.schema(columns).parquet(root).where(F.col("epoch") <= epochs[-1])
     return (
-        rows.withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select("day_start", "strategy", "runs", "failed", "mean_total_time")
+        added.groupBy("day_start", "strategy")
+        .agg(*(F.sum(c).alias(c) for c in ("runs", "failed", "timed", "total_time")))
+        .select("day_start", "strategy", "runs", "failed", F.try_divide("total_time", "timed").alias("mean_total_time"))
     )
 
 
