@@ -25,7 +25,6 @@ from docpairs.llm.periodic_runs import periodic_runs
 from docpairs.llm.simhash import fingerprints, near_duplicates
 from docpairs.llm.url_rules import match_urls
 from docpairs.llm.winnowing import fingerprints as winnowing_fingerprints
-from docpairs.llm.winnowing import likeness
 from docpairs.llm.word_pieces import byte_level_counter, count_tokens
 
 SEQUENCE_TOKENS = 2048
@@ -110,7 +109,7 @@ def compare_fingerprints(texts: DataFrame) -> DataFrame:
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        winnowing_fingerprints(F.col("text"), F.col("edited"), F.col("next_text")).alias("f"),
+        winnowing_fingerprints(F.col("text"), F.col("edited"), compared=[F.col("next_text")]).alias("f"),
     )
     return done.select(
         "doc_id",
@@ -118,8 +117,8 @@ def compare_fingerprints(texts: DataFrame) -> DataFrame:
         "edited_sha256",
         F.lower(F.hex("f.hashes_0")).alias("fingerprint"),
         F.lower(F.hex("f.hashes_1")).alias("edited_fingerprint"),
-        likeness("f.hashes_0", "f.hashes_1").alias("near_edited"),
-        likeness("f.hashes_0", "f.hashes_2").alias("near_next"),
+        F.col("f.near_1").alias("near_edited"),
+        F.col("f.near_2").alias("near_next"),
         F.lower(F.hex("f.positions_0")).alias("positions"),
         F.lower(F.hex("f.positions_1")).alias("edited_positions"),
     )

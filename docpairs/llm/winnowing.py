@@ -8,6 +8,7 @@ hash, and the kept positions tell where the passage is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -89,15 +90,26 @@ def _winnower(gram: int, window: int) -> Winnower:
     return Winnower(gram, window)
 
 
-def fingerprints(*texts: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
+def _alike(a: bytes, b: bytes) -> float:
+    x, y = (set(np.frombuffer(h, dtype=">u4").tolist()) for h in (a, b))
+    return 2 * len(x & y) / (len(x) + len(y)) if x or y else 1.0
+
+
+def fingerprints(*texts: Column, compared: Sequence[Column] = (), gram: int = GRAM, window: int = WINDOW) -> Column:
     """One struct with ``hashes_0, positions_0, hashes_1, ...`` for one or more text columns.
 
     ``hashes`` holds the kept hashes as big-endian 32-bit numbers, so that
     ``hex`` writes them out; ``positions`` says in the same form where in the
-    text, in code points, each stands. Null counts as empty. Equal texts have
-    equal fingerprints and are worked on once per batch, in whatever column they are.
+    text, in code points, each stands. ``near_1, near_2, ...`` is the likeness of the
+    first text to each of the others, and then to the texts in ``compared``, whose own
+    fingerprints are not returned.
+
+    Null counts as empty. Equal texts have equal fingerprints and are worked on once
+    per batch, in whatever column they are.
     """
+    n_others = len(texts) + len(compared) - 1
     fields = [f"hashes_{i} binary, positions_{i} binary" for i in range(len(texts))]
+    fields += [f"near_{i + 1} double" for i in range(n_others)]
 
     @F.pandas_udf(", ".join(fields))
     def winnow(*columns: pd.Series) -> pd.DataFrame:
@@ -108,23 +120,21 @@ def fingerprints(*texts: Column, gram: int = GRAM, window: int = WINDOW) -> Colu
                 hashes, at = winnower.select(text)
                 done[text] = hashes.astype(">u4").tobytes(), at.astype(">u4").tobytes()
         out = {}
-        for i, column in enumerate(columns):
+        for i, column in enumerate(columns[: len(texts)]):
             out[f"hashes_{i}"] = [done[t][0] for t in column]
             out[f"positions_{i}"] = [done[t][1] for t in column]
+        for i, column in enumerate(columns[1:], 1):
+            out[f"near_{i}"] = np.array([_alike(done[a][0], done[b][0]) for a, b in zip(columns[0], column)], dtype=float)
         return pd.DataFrame(out)
 
-    return winnow(*(F.coalesce(t, F.lit("")) for t in texts))
+    return winnow(*(F.coalesce(t, F.lit("")) for t in (*texts, *compared)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared part of two ``hashes``, 0 to 1: twice the common hashes by the hashes of both. Two empty ones are alike."""
+    """Shared part of two stored ``hashes``, 0 to 1: twice the common hashes by the hashes of both. Two empty ones are alike."""
 
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = (set(np.frombuffer(h, dtype=">u4").tolist()) for h in (x, y))
-            out.append(2 * len(x & y) / (len(x) + len(y)) if x or y else 1.0)
-        return pd.Series(out, dtype=float)
+        return pd.Series([_alike(x, y) for x, y in zip(a, b)], dtype=float)
 
     return compare(a, b)

@@ -46,11 +46,12 @@ def test_columns_with_odd_texts(spark):
     long = "another text that is long enough to have several windows of hashes"
     texts = ["", None, "short", "short", "x" * 300_000, long]
     rows = spark.createDataFrame([(i, t, long) for i, t in enumerate(texts)], "id int, text string, other string")
-    done = rows.select("id", fingerprints(F.col("text"), F.col("other")).alias("f")).select("id", "f.*")
+    done = rows.select("id", fingerprints(F.col("text"), F.col("other"), compared=[F.col("text")]).alias("f")).select("id", "f.*")
     got = {r.id: r for r in done.withColumn("near", likeness("hashes_0", "hashes_1")).collect()}
     assert got[0].hashes_0 == got[1].hashes_0 == b"" and got[2].hashes_0 == got[3].hashes_0 and len(got[2].hashes_0) == 4
     assert len(got[4].positions_0) // 4 == 300_000 - winnowing.GRAM - winnowing.WINDOW + 2
-    assert [got[i].near for i in range(6)] == [0, 0, 0, 0, 0, 1]
+    assert [got[i].near for i in range(6)] == [got[i].near_1 for i in range(6)] == [0, 0, 0, 0, 0, 1]
+    assert all(got[i].near_2 == 1 for i in range(6))
     pack = lambda *hashes: b"".join(h.to_bytes(4) for h in hashes)
     pairs = spark.createDataFrame([(b"", b""), (pack(1), b""), (pack(1, 2, 2), pack(2, 3))], "a binary, b binary")
     assert [r[0] for r in pairs.select(likeness("a", "b")).collect()] == [1.0, 0.0, 0.5]
