@@ -107,9 +107,9 @@ def fingerprints(*texts: Column, compared: Sequence[Column] = (), gram: int = GR
     Null counts as empty. Equal texts have equal fingerprints and are worked on once
     per batch, in whatever column they are.
     """
-    n_others = len(texts) + len(compared) - 1
-    fields = [f"hashes_{i} binary, positions_{i} binary" for i in range(len(texts))]
-    fields += [f"near_{i + 1} double" for i in range(n_others)]
+    n_returned = len(texts)
+    fields = [f"hashes_{i} binary, positions_{i} binary" for i in range(n_returned)]
+    fields += [f"near_{i} double" for i in range(1, n_returned + len(compared))]
 
     @F.pandas_udf(", ".join(fields))
     def winnow(*columns: pd.Series) -> pd.DataFrame:
@@ -120,7 +120,7 @@ def fingerprints(*texts: Column, compared: Sequence[Column] = (), gram: int = GR
                 hashes, at = winnower.select(text)
                 done[text] = hashes.astype(">u4").tobytes(), at.astype(">u4").tobytes()
         out = {}
-        for i, column in enumerate(columns[: len(texts)]):
+        for i, column in enumerate(columns[:n_returned]):
             out[f"hashes_{i}"] = [done[t][0] for t in column]
             out[f"positions_{i}"] = [done[t][1] for t in column]
         for i, column in enumerate(columns[1:], 1):
