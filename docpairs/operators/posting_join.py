@@ -95,7 +95,8 @@ class SimilarClasses:
     pairs: DataFrame
 
 
-def _members(weights: DataFrame, groups: Sequence[str], new: DataFrame | None) -> DataFrame:
+def vector_classes(weights: DataFrame, groups: Sequence[str] = (), new: DataFrame | None = None) -> DataFrame:
+    """The ``members`` of ``SimilarClasses``: every document with its class of equal vectors."""
     # Copies may differ in the last bits of a weight, which rounding removes.
     entry = [F.col("term"), F.round("weight", 12)]
     digests = (
@@ -139,7 +140,7 @@ def posting_index(
 ) -> PostingIndex:
     """The index of ``weights`` for joins at ``t``; ``new`` marks documents as in ``similar_classes``."""
     gs = list(groups)
-    members = _members(weights, gs, new)
+    members = vector_classes(weights, gs, new)
     firsts = members.where(F.col("doc_id") == F.col("first_id"))
     terms = stored(
         weights.groupBy(*gs, "term")
