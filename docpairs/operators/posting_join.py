@@ -13,6 +13,11 @@
 A term or class with many rows is cut into pieces of about ``PIECE_ROWS``, and
 each two pieces meet under a key of their own (``pairs_within``), so no key
 pairs more than about ``PIECE_ROWS`` squared rows however frequent it is.
+
+The lossy join posts fewer terms. It does not ask what the terms passed can add at
+most, but what they usually add: their share of the vector's squared length. Its
+pairs are right and have exact scores; a pair that owes its score to frequent terms
+can be missing.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from docpairs.session import stored
 
 PIECE_ROWS = 1000
 UNPOSTED_SHARE = 0.75
+LOSSY_UNPOSTED = 0.6  # share of a vector's squared length that the lossy join leaves out of the postings
+LOSSY_LEAST = 0.1  # least part of the score expected from posted terms for a pair to be scored in full
 SLACK = 1e-9
 
 
@@ -128,17 +135,22 @@ def vector_classes(weights: DataFrame, groups: Sequence[str] = (), new: DataFram
 class PostingIndex:
     """What the join reads: the ``members`` of classes, and the classes' ``vectors`` with their posted terms.
 
-    An index built at one threshold also serves higher ones.
+    An index built at one threshold also serves higher ones. ``least_share`` is the part of
+    the threshold that a pair must reach with posted terms alone.
     """
 
     members: DataFrame
     vectors: DataFrame
+    least_share: float = 1 - UNPOSTED_SHARE
 
 
 def posting_index(
-    weights: DataFrame, t: float, groups: Sequence[str] = (), new: DataFrame | None = None
+    weights: DataFrame, t: float, groups: Sequence[str] = (), new: DataFrame | None = None, lossy: bool = False
 ) -> PostingIndex:
-    """The index of ``weights`` for joins at ``t``; ``new`` marks documents as in ``similar_classes``."""
+    """The index of ``weights`` for joins at ``t``; ``new`` marks documents as in ``similar_classes``.
+
+    A ``lossy`` index serves every threshold, but joins miss some pairs.
+    """
     gs = list(groups)
     members = vector_classes(weights, gs, new)
     firsts = members.where(F.col("doc_id") == F.col("first_id"))
@@ -153,18 +165,17 @@ def posting_index(
         .orderBy(F.col("df").desc(), "term_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    reach = F.least(
-        F.sum(F.col("weight") * F.col("max_weight")).over(passed),
-        F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(passed)),
-    )
+    passed_square = F.sum(F.col("weight") * F.col("weight")).over(passed)
+    reach = F.least(F.sum(F.col("weight") * F.col("max_weight")).over(passed), F.sqrt(passed_square))
+    posted = passed_square >= F.lit(LOSSY_UNPOSTED) if lossy else reach >= F.lit(UNPOSTED_SHARE * t - SLACK)
     vectors = stored(
         weights.join(firsts.select(*gs, "doc_id", "class_no", "class_new"), [*gs, "doc_id"])
         .join(terms, [*gs, "term"])
-        .withColumn("posted", reach >= F.lit(UNPOSTED_SHARE * t - SLACK))
+        .withColumn("posted", posted)
         .select(*gs, "class_no", "class_new", "term_no", "df", "weight", "posted"),
         "posted_vectors",
     )
-    return PostingIndex(members, vectors)
+    return PostingIndex(members, vectors, LOSSY_LEAST * (1 - LOSSY_UNPOSTED) if lossy else 1 - UNPOSTED_SHARE)
 
 
 def similar_classes(
@@ -173,12 +184,13 @@ def similar_classes(
     groups: Sequence[str] = (),
     heuristic: bool = False,
     new: DataFrame | None = None,
+    lossy: bool = False,
 ) -> SimilarClasses:
     """The join at ``t`` between classes of equal vectors; ``heuristic`` adds the length rule.
 
     With ``new`` (``doc_id``), classes without a new document are not compared with each other.
     """
-    return join_index(posting_index(weights, t, groups, new), t, groups, heuristic, only_new=new is not None)
+    return join_index(posting_index(weights, t, groups, new, lossy), t, groups, heuristic, only_new=new is not None)
 
 
 def join_index(
@@ -201,7 +213,7 @@ def join_index(
             F.greatest("class_no_a", "class_no_b").alias("class_b"),
         )
         .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("_posted_score"))
-        .where(F.col("_posted_score") >= F.lit((1 - UNPOSTED_SHARE) * t - 2 * SLACK))
+        .where(F.col("_posted_score") >= F.lit(index.least_share * t - 2 * SLACK))
         .drop("_posted_score")
     )
     if heuristic:
@@ -222,9 +234,11 @@ def join_index(
     return SimilarClasses(members, pairs)
 
 
-def posting_join(weights: DataFrame, t: float, groups: Sequence[str] = (), heuristic: bool = False) -> DataFrame:
-    """``groups, doc_a, doc_b, similarity`` for every pair of documents that reaches ``t``."""
-    return document_pairs(similar_classes(weights, t, groups, heuristic), t, groups)
+def posting_join(
+    weights: DataFrame, t: float, groups: Sequence[str] = (), heuristic: bool = False, lossy: bool = False
+) -> DataFrame:
+    """``groups, doc_a, doc_b, similarity`` for every pair of documents that reaches ``t``, or most if ``lossy``."""
+    return document_pairs(similar_classes(weights, t, groups, heuristic, lossy=lossy), t, groups)
 
 
 def document_pairs(found: SimilarClasses, t: float, groups: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,8 @@ without terms never pair. Results do not depend on the strategy:
               (``docpairs.operators.posting_join``).
 ``tiles``     compares all documents in dense blocks (``docpairs.operators.tiles``);
               quadratic, and somewhat faster on a few thousand documents.
+
+``most_similar_pairs`` trades completeness for speed.
 """
 
 from __future__ import annotations
@@ -71,6 +73,11 @@ def similarity_join(
     return posting_join(weights, t, groups, heuristic)
 
 
+def most_similar_pairs(weights: DataFrame, t: float = 0.7, groups: Sequence[str] = ()) -> DataFrame:
+    """Most rows of ``similarity_join``, with the same scores, for a fraction of its work."""
+    return posting_join(weights, validate_threshold(t), groups, lossy=True)
+
+
 def length_filtered_join(
     weights: DataFrame, t: float = 0.7, groups: Sequence[str] = (), strategy: str = "postings"
 ) -> DataFrame:
@@ -135,14 +142,14 @@ def shared_terms(pairs: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame
     )
 
 
-def pair_counts(weights: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+def pair_counts(weights: DataFrame, thresholds: Sequence[float], lossy: bool = False) -> DataFrame:
     """``threshold, exact_pairs, heuristic_pairs``: pairs that reach each threshold, and those the length rule keeps.
 
     No pair of documents is listed: two classes of equal vectors count with the
-    product of their sizes.
+    product of their sizes. ``lossy`` counts are slightly low and take much less work.
     """
     ts = sorted({validate_threshold(t) for t in thresholds})
-    found = similar_classes(weights, ts[0])
+    found = similar_classes(weights, ts[0], lossy=lossy)
     classes = found.members.where(F.col("doc_id") == F.col("first_id")).select("class_no", "class_size", "mass", "norm2")
     apart = F.abs(F.col("_ma") - F.col("_mb")) >= F.greatest("_ma", "_mb") / F.lit(2.0)
     across = (

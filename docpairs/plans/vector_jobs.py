@@ -184,8 +184,8 @@ def approx_length_quantiles(spark: SparkSession, folder: str, qs: Sequence[float
 
 
 def approx_pair_count(spark: SparkSession, folder: str, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """Pairs per threshold, counted between classes of equal vectors without listing them."""
-    counts = S.pair_counts(_model(spark, folder)[1], thresholds)
+    """Pairs per threshold, estimated by the lossy join between classes of equal vectors; copies' pairs are not listed."""
+    counts = S.pair_counts(_model(spark, folder)[1], thresholds, lossy=True)
     return counts.select("threshold", F.col("exact_pairs").cast("double").alias("pairs_estimate"))
 
 
@@ -200,5 +200,5 @@ def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFram
 
 
 def approx_similarity_join(spark: SparkSession, folder: str, t: float = 0.7) -> DataFrame:
-    """Pairs reaching ``t``; served by the exact join, so recall is 1."""
-    return S.similarity_join(_model(spark, folder)[1], t)
+    """Most pairs reaching ``t``, with exact scores, from less than half of the paired postings of the exact join."""
+    return S.most_similar_pairs(_model(spark, folder)[1], t)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import dataset
 from docpairs.operators.corpus import word_counts
+from docpairs.operators.posting_join import posting_index
 from docpairs.plans import vector_jobs as VJ
 from docpairs.plans.corpus_vectors import current
 
@@ -51,3 +52,22 @@ def test_pair_count_and_top_terms(spark, folder):
     assert all(abs(r.df_estimate - dfreq[r.term]) <= slack and dfreq[r.term] >= kth - slack for r in top)
     returned = {r.term for r in top}
     assert all(t in returned for t, df in dfreq.items() if df > kth + slack)
+
+
+@pytest.mark.parametrize("t", [0.3, 0.7])
+def test_lossy_join_finds_most_pairs(spark, folder, t):
+    pairs = lambda df: {(r.doc_a, r.doc_b): round(r.similarity, 9) for r in df.collect()}
+    exact, rows = pairs(VJ.similarity_join(spark, folder, t)), VJ.approx_similarity_join(spark, folder, t)
+    found = pairs(rows)
+    assert rows.count() == len(found) and found.items() <= exact.items()
+    assert len(found) >= 0.95 * len(exact) > 0
+
+
+def test_lossy_join_does_less_work(spark, folder):
+    weights = VJ.tfidf(spark, folder)
+
+    def paired(lossy):
+        posted = posting_index(weights, 0.7, lossy=lossy).vectors.where("posted").groupBy("term_no").count()
+        return posted.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+
+    assert paired(True) < paired(False) / 2
