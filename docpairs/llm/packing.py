@@ -5,7 +5,8 @@ sequences is bin packing, solved here by a grouping genetic algorithm: a
 solution is a set of filled sequences, and crossover hands on whole sequences
 rather than single placements. The best-filled sequences of one parent are put
 into the other, sequences there that hold the same pieces are broken up, and
-the pieces set free are placed again by best fit.
+the pieces set free are placed again: first in exchange for smaller ones, where
+that fills a sequence better, then by best fit.
 
 Pieces are dealt into groups of bounded size. Several islands evolve each
 group, every island in a task of its own, and hand their best solution to the
@@ -33,6 +34,7 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 3
+EXCHANGED = 32  # pieces on each side that are tried in an exchange
 WELL_FILLED = 0.995  # sequences below this share are packed again across groups
 
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -125,6 +127,40 @@ def _best_fit(sizes: np.ndarray, items: list[int], bins: list[list[int]], loads:
             insort(free, (room, b))
 
 
+def _exchange(
+    sizes: np.ndarray, items: list[int], bins: list[list[int]], loads: list[int], capacity: int, rng: np.random.Generator
+) -> list[int]:
+    """Fills bins better by exchanging one or two of their pieces for one or two of ``items``; returns those left over.
+
+    Every bin with room is offered a random choice of ``EXCHANGED`` items. What comes out
+    is smaller than what goes in, so the pieces left over get easier to place.
+    """
+    items = list(items)
+    for b in rng.permutation(np.flatnonzero(np.asarray(loads) < capacity)):
+        offered = rng.permutation(len(items))[:EXCHANGED]
+        if not len(offered):
+            break
+        i, j = np.triu_indices(len(offered))
+        ins = sizes[[items[x] for x in offered]]
+        ins = np.where(i == j, ins[i], ins[i] + ins[j])
+        order = np.argsort(ins, kind="stable")
+        inside = rng.permutation(bins[b])[:EXCHANGED]
+        u, v = np.triu_indices(len(inside))
+        outs = np.where(u == v, sizes[inside[u]], sizes[inside[u]] + sizes[inside[v]])
+        at = np.searchsorted(ins[order], outs + capacity - loads[b], side="right") - 1
+        gains = np.where(at >= 0, ins[order[at]] - outs, 0)
+        best = int(np.argmax(gains))
+        if gains[best] <= 0:
+            continue
+        pair = order[at[best]]
+        into = {int(offered[i[pair]]), int(offered[j[pair]])}
+        out = {int(inside[u[best]]), int(inside[v[best]])}
+        bins[b] = [x for x in bins[b] if x not in out] + [items[x] for x in into]
+        loads[b] += int(gains[best])
+        items = [x for n, x in enumerate(items) if n not in into] + sorted(out)
+    return items
+
+
 def _fitness(bins: list[list[int]], loads: list[int], capacity: int) -> tuple[int, float]:
     """Fewer bins first, then fuller ones: the mean square of fill rewards uneven loads."""
     return -len(bins), sum((x / capacity) ** 2 for x in loads)
@@ -144,7 +180,7 @@ def _cross(sizes, mother, father, capacity: int, rng: np.random.Generator):
         else:
             displaced.extend(i for i in bin_ if i not in inside)
     loads = [int(sizes[b].sum()) for b in bins]
-    _best_fit(sizes, displaced, bins, loads, capacity)
+    _best_fit(sizes, _exchange(sizes, displaced, bins, loads, capacity, rng), bins, loads, capacity)
     return bins, loads
 
 
@@ -154,7 +190,8 @@ def _mutate(sizes, solution, capacity: int, rng: np.random.Generator):
     opened = set(np.argsort(loads, kind="stable")[:2]) | set(rng.integers(0, len(bins), 3))
     kept = [list(b) for i, b in enumerate(bins) if i not in opened]
     kept_loads = [x for i, x in enumerate(loads) if i not in opened]
-    _best_fit(sizes, [i for b in opened for i in bins[b]], kept, kept_loads, capacity)
+    displaced = _exchange(sizes, [i for b in opened for i in bins[b]], kept, kept_loads, capacity, rng)
+    _best_fit(sizes, displaced, kept, kept_loads, capacity)
     return kept, kept_loads
 
 
@@ -164,8 +201,9 @@ def evolve(
     """The bin number of each piece in the best packing found.
 
     The population starts from the packings in ``start`` (bin numbers per piece),
-    filled up with best-fit packings of increasingly disturbed order. Evolution
-    ends early when the packing needs no more bins than the total size does.
+    filled up with best-fit packings of increasingly disturbed order. Later
+    generations hold only different packings. Evolution ends early when the packing
+    needs no more bins than the total size does.
     """
     rng = np.random.default_rng(seed)
     population = []
@@ -189,10 +227,11 @@ def evolve(
         population.sort(key=rank, reverse=True)
         if len(population[0][0]) <= math.ceil(sizes.sum() / capacity):
             break
-        mother, father = population[0], population[1 + int(rng.integers(0, len(population) - 1))]
+        mother, father = population[0], population[int(rng.integers(min(1, len(population) - 1), len(population)))]
         children = [_cross(sizes, mother, father, capacity, rng), _cross(sizes, father, mother, capacity, rng)]
         children.append(_mutate(sizes, children[0], capacity, rng))
-        population = sorted([*population, *children], key=rank, reverse=True)[:POPULATION]
+        different = {frozenset(map(frozenset, bins)): (bins, loads) for bins, loads in [*population, *children]}
+        population = sorted(different.values(), key=rank, reverse=True)[:POPULATION]
     best = max(population, key=rank)
     numbers = np.empty(len(sizes), dtype=np.int32)
     for b, items in enumerate(best[0]):

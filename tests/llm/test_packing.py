@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import docpairs.llm.packing as packing
@@ -86,3 +87,16 @@ def test_small_packings_are_the_best_possible():
         assert np.bincount(bins, weights=lengths).max() <= 100
         reached += len(set(bins.tolist())) == _fewest(lengths, 100)
     assert reached == 60
+
+
+@pytest.mark.parametrize("full", [60, 300])
+def test_search_beats_best_fit_on_exact_triples(full):
+    """Pieces that fill sequences exactly, three by three, which best fit alone does not find."""
+    rng = np.random.default_rng(full)
+    first, second = rng.integers(500, 900, full), rng.integers(500, 700, full)
+    sizes = rng.permutation(np.concatenate([first, second, 2048 - first - second]))
+    bins, loads = [], []
+    packing._best_fit(sizes, list(range(len(sizes))), bins, loads, 2048)
+    found = packing.evolve(sizes, 2048, seed=1)
+    assert np.bincount(found, weights=sizes).max() <= 2048
+    assert full <= len(set(found)) <= full * 1.02 + 1 < len(bins)
