@@ -46,6 +46,7 @@ TERM_PATTERN = rf"{WORD_CHAR}{{2,}}"
 # The 32 ASCII punctuation characters, in code-point order (Python's
 # string.punctuation). A token that is a contiguous piece of it is punctuation.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+PUNCTUATION_PIECES = ["", *(PUNCTUATION[i:j] for i in range(32) for j in range(i + 1, 33))]
 
 
 def word_count(text: Column) -> Column:
