@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from docpairs.operators import posting_join as PJ
+from docpairs.operators import tiles as TL
 from docpairs.operators import vector_tiles as VT
 
 
@@ -72,3 +74,23 @@ def test_scores_do_not_depend_on_how_many_rows_are_held(monkeypatch, posted_from
     full, from_posted = matrix @ matrix.T, part @ part.T
     reached = {(a, b): round(full[a, b], 9) for a, b in itertools.combinations(range(30), 2) if (a + b) % 2 and full[a, b] >= 0.7}
     assert {p for p in reached if from_posted[p] >= least} <= got.keys() and got.items() <= reached.items()
+
+
+def test_tiles_get_one_row_per_document_and_block(spark):
+    matrix = _vectors(40, 5)
+    assert TL._tiled(_weights(spark, matrix), (), 3).count() == 3 * len(matrix)
+
+
+@pytest.mark.parametrize("n_left", [25, 60])
+def test_portions_of_a_tile_find_the_best_neighbours(monkeypatch, n_left):
+    monkeypatch.setattr(TL, "PORTION_DOCS", 7)
+    matrix = _vectors(60, 6)
+    matrix[50:] = matrix[3]  # more copies than neighbours are asked for
+    scores, block = np.round(matrix @ matrix.T, 9), np.arange(60) >= n_left
+    tile = pd.DataFrame({"doc_id": [f"d{i:03d}" for i in range(60)], "mass": matrix.sum(axis=1), "_blk": block.astype(int)})
+    tile = tile.assign(_ti=0, _tj=int(block.any()), _terms=[np.flatnonzero(v) for v in matrix], _weights=[v[v > 0] for v in matrix])
+    found = pd.concat(TL._topk_kernel(tile, (), 4))
+    for i in range(60):
+        met = [j for j in range(60) if j != i and (n_left == 60 or block[i] != block[j])]
+        expected = sorted(met, key=lambda j: (-scores[i, j], j))[:4]
+        assert set(found.loc[found.doc_id == f"d{i:03d}", "neighbor_id"]) == {f"d{j:03d}" for j in expected}
