@@ -414,7 +414,7 @@ def prefix_filter_sweep_store(
             session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
             if tables is None:
                 index = PJ.posting_index(stages.weights, ts[0], groups)
-                tables = [stored(index.members, "class_members"), index.vectors]
+                tables = [stored(index.members, "class_members"), index.packed]
             moved = PJ.PostingIndex(*[session.read.schema(d.schema).parquet(*d.inputFiles()) for d in tables])
             start = time.time()
             found = stored(PJ.document_pairs(PJ.join_index(moved, ts[0], groups), ts[0], groups), "sweep_pairs")

@@ -38,6 +38,14 @@ def test_pairs_that_only_share_a_term_are_no_rows(spark):
     assert "FlatMapGroupsInArrow" in plan and "Join" not in plan
 
 
+def test_index_holds_one_row_for_each_different_vector(spark):
+    matrix = _vectors(20, 4)
+    matrix[15:] = matrix[0]
+    index = PJ.posting_index(_weights(spark, matrix), 0.7)
+    assert index.packed.count() == len(np.unique(matrix.round(9), axis=0))
+    assert index.vectors.count() == np.count_nonzero(np.unique(matrix.round(9), axis=0))
+
+
 @pytest.mark.parametrize("t", [0.3, 0.8])
 def test_many_blocks_find_every_pair_once(spark, monkeypatch, t):
     monkeypatch.setattr(VT, "BLOCK_TERMS", 60)
